@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shabda.operators.metrics import class_report as class_report_op
-from shabda.operators.metrics import classification_report, confusion_counts, report_summary
+from shabda.operators.metrics import (classification_report, confusion_counts, report_summary,
+                                      with_summary)
 from shabda.operators.naive_bayes import NaiveBayesTextModel, fit_naive_bayes
 from shabda.plans.models import (EMOTION_LR, HATE_LR, HATE_NB, RECIPES, hate_lr_training,
                                  load_model, train_model)
+from shabda.session import checkpoint_root
 from shabda.sources import tables as tb
 
 HELD_OUT = ("valid", "test")
@@ -92,15 +94,16 @@ def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
                               RECIPES[HATE_NB].spec)
     frames = []
     for variant, model in (("with", with_aug), ("without", without)):
-        scored = score_posts(model, held)
-        report = class_report_op(scored, "label", "prediction", ("split",))
-        summary = report_summary(report, ("split",))
-        hof = report.filter(F.col("label") == HOF).select(
-            "split", F.col("recall").alias("hof_recall"), F.col("predicted").alias("n_pred_hof"))
-        frames.append(summary.join(hof, "split", "left").select(
-            F.lit(variant).alias("variant"), "split", "accuracy", "macro_f1",
-            F.coalesce("hof_recall", F.lit(0.0)).alias("hof_recall"),
-            F.coalesce("n_pred_hof", F.lit(0)).cast("bigint").alias("n_pred_hof")))
+        report = with_summary(class_report_op(score_posts(model, held), "label", "prediction",
+                                              ("split",)), ("split",))
+        is_hof = F.col("label") == HOF
+        frames.append(report.groupBy("split").agg(
+            F.first("accuracy").alias("accuracy"), F.first("macro_f1").alias("macro_f1"),
+            F.coalesce(F.max(F.when(is_hof, F.col("recall"))), F.lit(0.0)).alias("hof_recall"),
+            F.coalesce(F.max(F.when(is_hof, F.col("predicted"))), F.lit(0)).cast("bigint")
+            .alias("n_pred_hof"))
+            .select(F.lit(variant).alias("variant"), "split", "accuracy", "macro_f1",
+                    "hof_recall", "n_pred_hof"))
     return frames[0].unionByName(frames[1])
 
 
@@ -124,8 +127,11 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> Da
     """Dense rank of ``value_col`` descending, without a single-partition window over rows.
 
     Only the distinct values are ranked (their number is far smaller than the number of
-    rows), and the ranks are joined back by value.
+    rows), and the ranks are joined back by value. The input is checkpointed to the
+    shared checkpoint folder first, so it is computed once for both uses.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     values = df.select(value_col).distinct()
     ranks = values.withColumn(rank_col, F.row_number().over(Window.orderBy(F.desc(value_col)))
                               .cast("int"))
