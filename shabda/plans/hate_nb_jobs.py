@@ -15,6 +15,7 @@ from shabda.operators.metrics import class_report as class_report_op
 from shabda.operators.metrics import (classification_report, confusion_counts, report_summary,
                                       with_summary)
 from shabda.operators.naive_bayes import NaiveBayesTextModel, fit_naive_bayes
+from shabda.plans.feature_jobs import NB_VOCABULARY_CTE, POST_WEIGHTS_CTE
 from shabda.plans.models import (EMOTION_LR, HATE_LR, HATE_NB, RECIPES, hate_lr_training,
                                  load_model, train_model)
 from shabda.session import checkpoint_root
@@ -163,3 +164,93 @@ def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((name, int(model.vocabulary.n_docs), int(model.vocabulary.size),
                      model.labels.label_strings))
     return spark.createDataFrame(rows, "model string, n_docs bigint, n_terms int, classes array<string>")
+
+
+# Reference SQL (DuckDB, one view per table) for the Naive Bayes jobs, built on the
+# vocabulary and post-weight steps of the feature jobs.
+NB_MODEL_CTE = f"""{NB_VOCABULARY_CTE},
+train_w AS (
+    SELECT c.source, c.doc_id, v.term_id, (1 + ln(c.cnt)) * v.idf AS w
+    FROM train_counts c JOIN vocabulary v USING (term)),
+train_x AS (
+    SELECT t.label, w.term_id, w.w / sqrt(sum(w.w * w.w) OVER (PARTITION BY w.source, w.doc_id)) AS x
+    FROM train_w w JOIN train_docs t USING (source, doc_id)),
+class_docs AS (SELECT label, count(*)::DOUBLE AS n_c FROM train_docs GROUP BY label),
+n_ct AS (SELECT label, term_id, sum(x) AS n FROM train_x GROUP BY label, term_id),
+totals AS (SELECT label, sum(n) AS total FROM n_ct GROUP BY label),
+v_size AS (SELECT count(*)::DOUBLE AS v FROM vocabulary),
+theta AS (
+    SELECT c.label, v.term, v.term_id,
+           ln((coalesce(n.n, 0) + 1) / (coalesce(t.total, 0) + s.v)) AS theta
+    FROM class_docs c CROSS JOIN vocabulary v CROSS JOIN v_size s
+    LEFT JOIN n_ct n ON n.label = c.label AND n.term_id = v.term_id
+    LEFT JOIN totals t ON t.label = c.label),
+prior AS (SELECT label, ln(n_c / n) AS log_prior FROM class_docs, n_docs)"""
+
+NB_PREDICT_CTE = f"""{NB_MODEL_CTE}, {POST_WEIGHTS_CTE},
+class_scores AS (
+    SELECT p.post_id, p.split, p.label, pr.label AS cls,
+           pr.log_prior + coalesce(sum(x.weight * th.theta), 0) AS score
+    FROM hate_posts p CROSS JOIN prior pr
+    LEFT JOIN post_x x ON x.post_id = p.post_id
+    LEFT JOIN theta th ON th.label = pr.label AND th.term_id = x.term_id
+    WHERE p.split IN ('valid', 'test')
+    GROUP BY p.post_id, p.split, p.label, pr.label, pr.log_prior),
+pred AS (
+    SELECT post_id, split, label,
+           max(score) FILTER (WHERE cls = 'HOF') AS hof_score,
+           max(score) FILTER (WHERE cls = 'NOT') AS not_score
+    FROM class_scores GROUP BY post_id, split, label),
+predictions AS (
+    SELECT *, CASE WHEN hof_score >= not_score THEN 'HOF' ELSE 'NOT' END AS prediction FROM pred)"""
+
+REPORT_CTE = """
+cells AS (SELECT split, label, prediction, count(*) AS n FROM predictions GROUP BY split, label, prediction),
+roles AS (
+    SELECT split, label AS cls, CASE WHEN label = prediction THEN n ELSE 0 END AS tp,
+           n AS support, 0 AS predicted FROM cells
+    UNION ALL
+    SELECT split, prediction, 0, 0, n FROM cells),
+per_class AS (
+    SELECT split, cls AS label, sum(tp)::DOUBLE AS tp, sum(support)::DOUBLE AS support,
+           sum(predicted)::DOUBLE AS predicted FROM roles GROUP BY split, cls),
+report AS (
+    SELECT split, label,
+           CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+           CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall,
+           CASE WHEN predicted + support = 0 THEN 0.0 ELSE 2 * tp / (predicted + support) END AS f1,
+           support, predicted, tp FROM per_class),
+summary AS (
+    SELECT split, sum(tp) / sum(support) AS accuracy,
+           avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1,
+           sum(precision * support) / sum(support) AS weighted_precision,
+           sum(recall * support) / sum(support) AS weighted_recall,
+           sum(f1 * support) / sum(support) AS weighted_f1,
+           sum(support)::BIGINT AS support
+    FROM report GROUP BY split)"""
+
+NB_FIT_SQL = f"""WITH {NB_MODEL_CTE}
+SELECT th.label, th.term, pr.log_prior, th.theta FROM theta th JOIN prior pr USING (label)"""
+NB_PREDICT_SQL = f"""WITH {NB_PREDICT_CTE}
+SELECT post_id, split, label, hof_score, not_score, prediction FROM predictions"""
+CONFUSION_MATRIX_SQL = f"""WITH {NB_PREDICT_CTE}
+SELECT split, label, prediction, count(*)::BIGINT AS n FROM predictions GROUP BY split, label, prediction"""
+CLASS_REPORT_SQL = f"""WITH {NB_PREDICT_CTE}, {REPORT_CTE}
+SELECT split, label, precision, recall, f1, support::BIGINT AS support, predicted::BIGINT AS predicted
+FROM report"""
+REPORT_SUMMARY_SQL = f"""WITH {NB_PREDICT_CTE}, {REPORT_CTE}
+SELECT split, accuracy, macro_precision, macro_recall, macro_f1, weighted_precision,
+       weighted_recall, weighted_f1, support FROM summary"""
+HATE_NB_TRAIN_REPORT_SQL = f"""WITH {NB_PREDICT_CTE}, {REPORT_CTE}
+SELECT split, label, precision, recall, f1, support::BIGINT AS support FROM report
+UNION ALL SELECT split, 'macro avg', macro_precision, macro_recall, macro_f1, support FROM summary
+UNION ALL SELECT split, 'weighted avg', weighted_precision, weighted_recall, weighted_f1, support FROM summary
+UNION ALL SELECT split, 'accuracy', NULL, NULL, accuracy, support FROM summary"""
+TOP_TERMS_PER_CLASS_SQL = f"""WITH {NB_MODEL_CTE},
+margins AS (
+    SELECT a.label, a.term, a.theta, a.theta - b.theta AS margin
+    FROM theta a JOIN theta b ON a.term_id = b.term_id AND a.label <> b.label),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY label ORDER BY margin DESC, term ASC)::INTEGER AS rank
+    FROM margins)
+SELECT label, rank, term, theta, margin FROM ranked WHERE rank <= 20"""
