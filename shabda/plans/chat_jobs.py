@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shabda.operators import messages as msg
+from shabda.plans.cleaning_jobs import trim_sql
 from shabda.plans.logistic_jobs import score_with_both
 from shabda.plans.models import EMOTION_LR, EMOTION_LR_NORMALIZED, HATE_LR, HATE_LR_NORMALIZED, load_model
 from shabda.sources import tables as tb
@@ -92,3 +93,40 @@ def chat_bot_replies_normalized(spark: SparkSession, data_dir: str) -> DataFrame
     """The second bot: stop at 'exit' or 'quit', Marathi-normalising cleaning."""
     return _bot_replies(spark, data_dir, msg.EXIT_QUIT_STOPS, EMOTION_LR_NORMALIZED,
                         HATE_LR_NORMALIZED)
+
+
+# Reference SQL (DuckDB, one view per table) for the chat jobs. Resent copies are one
+# message per (session_id, seq).
+_MESSAGES_CTE = """messages AS (
+    SELECT session_id, seq, any_value(sent_at) AS sent_at, any_value(text) AS text
+    FROM chat_messages GROUP BY session_id, seq)"""
+_PAGE_TRIM = r"\A[\t-\r\x{FEFF}\p{Z}]+|[\t-\r\x{FEFF}\p{Z}]+\z"
+_RULE_PICK = """(SELECT r.{field} FROM reply_rules r
+     WHERE r.keyword IS NOT NULL AND contains({text}, r.keyword)
+     ORDER BY r.priority, r.rule_id LIMIT 1),
+    (SELECT r.{field} FROM reply_rules r WHERE r.keyword IS NULL ORDER BY r.priority, r.rule_id LIMIT 1)"""
+
+CUT_AT_EXIT_SQL = f"""WITH {_MESSAGES_CTE},
+stops AS (SELECT session_id, min(seq) AS stop_seq FROM messages WHERE lower(text) = 'exit' GROUP BY session_id)
+SELECT m.session_id, m.seq, m.sent_at, m.text FROM messages m LEFT JOIN stops s USING (session_id)
+WHERE s.stop_seq IS NULL OR m.seq < s.stop_seq"""
+DROP_BLANK_MESSAGES_SQL = f"""WITH {_MESSAGES_CTE},
+trimmed AS (SELECT session_id, seq, sent_at, regexp_replace(text, '{_PAGE_TRIM}', '', 'g') AS text FROM messages)
+SELECT session_id, seq, sent_at, text FROM trimmed WHERE text IS NOT NULL AND text <> ''"""
+KEYWORD_TAG_SQL = f"""WITH {_MESSAGES_CTE}
+SELECT m.session_id, m.seq, coalesce({_RULE_PICK.format(field='tag', text='m.text')}) AS tag
+FROM messages m WHERE m.text IS NOT NULL"""
+CHAT_PAGE_REPLIES_SQL = f"""WITH {_MESSAGES_CTE},
+trimmed AS (SELECT session_id, seq, regexp_replace(text, '{_PAGE_TRIM}', '', 'g') AS message FROM messages)
+SELECT t.session_id, t.seq, t.message,
+       coalesce({_RULE_PICK.format(field='tag', text='t.message')}) AS tag,
+       coalesce({_RULE_PICK.format(field='reply', text='t.message')}) AS reply
+FROM trimmed t WHERE t.message IS NOT NULL AND t.message <> ''"""
+CHAT_SESSION_SUMMARY_SQL = f"""WITH {_MESSAGES_CTE},
+stops AS (SELECT session_id, min(seq) AS stop_seq FROM messages WHERE lower(text) = 'exit' GROUP BY session_id)
+SELECT m.session_id, count(*)::BIGINT AS n_messages,
+       count(*) FILTER (WHERE m.text IS NULL OR {trim_sql('m.text')} = '')::BIGINT AS n_blank,
+       any_value(s.stop_seq)::INTEGER AS stop_seq,
+       count(*) FILTER (WHERE s.stop_seq IS NULL OR m.seq < s.stop_seq)::BIGINT AS n_kept,
+       min(m.sent_at) AS first_sent_at, max(m.sent_at) AS last_sent_at
+FROM messages m LEFT JOIN stops s USING (session_id) GROUP BY m.session_id"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shabda.functions.text import clean_devanagari
 from shabda.operators import profiling
 from shabda.operators.labels import fit_labels, label_dictionary_frame, label_text
+from shabda.plans.cleaning_jobs import devanagari_sql, trim_sql
 from shabda.plans.models import emotion_training, hate_nb_training
 from shabda.sources import corpus as cp
 from shabda.sources import tables as tb
@@ -92,3 +93,63 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned training texts that occur with both labels."""
     return profiling.conflicting_labels(_cleaned_training(spark, data_dir))
+
+
+# Reference SQL (DuckDB, one view per table) for the corpus jobs.
+CORPUS_LAYOUT_UNION_SQL = """
+SELECT 'hate' AS corpus, post_id AS doc_id, split, text, label FROM hate_posts
+UNION ALL
+SELECT 'emotion', tweet_id, split, tweet, CAST(label AS VARCHAR) FROM emotion_tweets
+UNION ALL
+SELECT 'tweets', tweet_id, any_value(split), any_value(tweet), NULL FROM raw_tweets GROUP BY tweet_id"""
+AUGMENT_UNION_ALL_SQL = """
+SELECT 'posts' AS source, post_id AS doc_id, split, text, label FROM hate_posts WHERE split = 'train'
+UNION ALL
+SELECT 'augment', aug_id, 'train', text, label FROM hate_augment"""
+_DICTIONARY_CTE = """
+hate_dict AS (
+    SELECT label, (row_number() OVER (ORDER BY label) - 1)::INTEGER AS label_enc
+    FROM (SELECT DISTINCT label FROM (
+        SELECT label FROM hate_posts WHERE split = 'train' UNION ALL SELECT label FROM hate_augment))),
+emotion_dict AS (
+    SELECT label, (row_number() OVER (ORDER BY label) - 1)::INTEGER AS label_enc
+    FROM (SELECT DISTINCT label FROM emotion_tweets WHERE split = 'train')),
+encoded AS (
+    SELECT 'hate' AS task, p.post_id AS doc_id, p.split, p.label, d.label_enc
+    FROM hate_posts p JOIN hate_dict d USING (label)
+    UNION ALL
+    SELECT 'emotion', e.tweet_id, e.split, CAST(e.label AS VARCHAR), d.label_enc
+    FROM emotion_tweets e JOIN emotion_dict d USING (label))"""
+LABEL_DICTIONARY_SQL = f"""WITH {_DICTIONARY_CTE}
+SELECT 'hate' AS task, label, label_enc FROM hate_dict
+UNION ALL SELECT 'emotion', CAST(label AS VARCHAR), label_enc FROM emotion_dict"""
+LABEL_ENCODE_SQL = f"WITH {_DICTIONARY_CTE} SELECT task, doc_id, split, label, label_enc FROM encoded"
+LABEL_DECODE_SQL = f"WITH {_DICTIONARY_CTE} SELECT task, doc_id, label_enc, label AS decoded FROM encoded"
+_TRAIN_TEXTS_CTE = f"""
+train_texts AS (
+    SELECT {devanagari_sql('text')} AS clean_text, label FROM hate_posts WHERE split = 'train'
+    UNION ALL
+    SELECT {devanagari_sql('text')}, label FROM hate_augment)"""
+CONFLICTING_LABELS_SQL = f"""WITH {_TRAIN_TEXTS_CTE}
+SELECT clean_text, count(*) FILTER (WHERE label = 'HOF')::BIGINT AS n_hof,
+       count(*) FILTER (WHERE label = 'NOT')::BIGINT AS n_not
+FROM train_texts WHERE clean_text IS NOT NULL AND clean_text <> '' GROUP BY clean_text
+HAVING count(*) FILTER (WHERE label = 'HOF') > 0 AND count(*) FILTER (WHERE label = 'NOT') > 0"""
+SPLIT_LEAKAGE_SQL = f"""WITH {_TRAIN_TEXTS_CTE},
+per_text AS (
+    SELECT clean_text, count(*)::BIGINT AS n_train, list_sort(list_distinct(list(label))) AS train_labels
+    FROM train_texts WHERE clean_text IS NOT NULL AND clean_text <> '' GROUP BY clean_text),
+held AS (
+    SELECT post_id, split, label, {devanagari_sql('text')} AS clean_text
+    FROM hate_posts WHERE split IN ('valid', 'test'))
+SELECT h.post_id, h.split, h.label, p.n_train, p.train_labels FROM held h JOIN per_text p USING (clean_text)"""
+CORPUS_PROFILE_SQL = f"""WITH corpus AS (
+    SELECT 'hate' AS corpus, split, label, text FROM hate_posts
+    UNION ALL SELECT 'augment', 'train', label, text FROM hate_augment
+    UNION ALL SELECT 'emotion', split, CAST(label AS VARCHAR), tweet FROM emotion_tweets)
+SELECT corpus, split, label, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE text IS NULL)::BIGINT AS n_null,
+       count(*) FILTER (WHERE text IS NOT NULL AND {trim_sql('text')} = '')::BIGINT AS n_blank,
+       count(DISTINCT text)::BIGINT AS n_distinct,
+       coalesce(max(length(text)), 0)::BIGINT AS max_chars
+FROM corpus GROUP BY corpus, split, label"""

@@ -76,3 +76,15 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     out = sketches.length_quantiles(lengths, ["split"], "chars", LENGTH_QUANTILES)
     return out.select("split", "q", F.col("value").cast("bigint").alias("approx_chars"),
                       F.col("n").cast("bigint").alias("n"))
+
+
+# Reference SQL (DuckDB, one view per table) for the exact feed report.
+LATE_ARRIVAL_REPORT_SQL = """WITH per_tweet AS (
+    SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day, tweet_id, count(*) AS copies,
+           max(epoch_us(received_at) - epoch_us(posted_at)) AS delay_us
+    FROM raw_tweets GROUP BY day, tweet_id)
+SELECT day, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_tweets,
+       (sum(copies) - count(*))::BIGINT AS n_redelivered,
+       count(*) FILTER (WHERE delay_us > 3600000000)::BIGINT AS n_late,
+       (max(delay_us) // 1000000)::BIGINT AS max_delay_s
+FROM per_tweet GROUP BY day"""

@@ -15,7 +15,8 @@ from shabda.operators.metrics import class_report as class_report_op
 from shabda.operators.metrics import (classification_report, confusion_counts, report_summary,
                                       with_summary)
 from shabda.operators.naive_bayes import NaiveBayesTextModel, fit_naive_bayes
-from shabda.plans.feature_jobs import NB_VOCABULARY_CTE, POST_WEIGHTS_CTE
+from shabda.plans.cleaning_jobs import devanagari_sql
+from shabda.plans.feature_jobs import NB_VOCABULARY_CTE, POST_WEIGHTS_CTE, ngrams_sql, tokens_sql
 from shabda.plans.models import (EMOTION_LR, HATE_LR, HATE_NB, RECIPES, hate_lr_training,
                                  load_model, train_model)
 from shabda.session import checkpoint_root
@@ -254,3 +255,61 @@ ranked AS (
     SELECT *, row_number() OVER (PARTITION BY label ORDER BY margin DESC, term ASC)::INTEGER AS rank
     FROM margins)
 SELECT label, rank, term, theta, margin FROM ranked WHERE rank <= 20"""
+
+TWEET_SCORES_CTE = f"""{NB_MODEL_CTE},
+tweets AS (
+    SELECT tweet_id, any_value(author_id) AS author_id, any_value(posted_at) AS posted_at,
+           any_value(split) AS split, any_value(tweet) AS tweet
+    FROM raw_tweets GROUP BY tweet_id),
+tweet_tokens AS (SELECT tweet_id, {tokens_sql(devanagari_sql('tweet'))} AS tok FROM tweets),
+tweet_terms AS (SELECT tweet_id, {ngrams_sql('tok')} AS terms FROM tweet_tokens),
+tweet_counts AS (
+    SELECT tweet_id, term, count(*) AS cnt
+    FROM (SELECT tweet_id, unnest(terms) AS term FROM tweet_terms) GROUP BY tweet_id, term),
+tweet_w AS (
+    SELECT c.tweet_id, v.term_id, c.cnt, (1 + ln(c.cnt)) * v.idf AS w
+    FROM tweet_counts c JOIN vocabulary v USING (term)),
+tweet_x AS (
+    SELECT tweet_id, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY tweet_id)) AS weight FROM tweet_w),
+tweet_class AS (
+    SELECT t.tweet_id, pr.label AS cls, pr.log_prior + coalesce(sum(x.weight * th.theta), 0) AS score
+    FROM tweets t CROSS JOIN prior pr
+    LEFT JOIN tweet_x x ON x.tweet_id = t.tweet_id
+    LEFT JOIN theta th ON th.label = pr.label AND th.term_id = x.term_id
+    GROUP BY t.tweet_id, pr.label, pr.log_prior),
+tweet_pair AS (
+    SELECT tweet_id, max(score) FILTER (WHERE cls = 'HOF') AS hof_score,
+           max(score) FILTER (WHERE cls = 'NOT') AS not_score
+    FROM tweet_class GROUP BY tweet_id),
+tweet_scores AS (
+    SELECT t.*, p.hof_score, p.not_score,
+           CASE WHEN p.hof_score >= p.not_score THEN 'HOF' ELSE 'NOT' END AS label
+    FROM tweets t JOIN tweet_pair p USING (tweet_id))"""
+
+SCORE_SENTENCES_SQL = f"""WITH {TWEET_SCORES_CTE}
+SELECT tweet_id, tweet, hof_score, not_score, label FROM tweet_scores"""
+AUTHOR_HATE_SHARE_SQL = f"""WITH {TWEET_SCORES_CTE},
+per_author AS (
+    SELECT author_id, count(*)::BIGINT AS n_tweets, count(*) FILTER (WHERE label = 'HOF')::BIGINT AS n_hof
+    FROM tweet_scores GROUP BY author_id)
+SELECT author_id, n_tweets, n_hof, n_hof / n_tweets AS hof_share,
+       dense_rank() OVER (ORDER BY n_hof DESC)::INTEGER AS rank
+FROM per_author"""
+TWEET_VOCABULARY_DRIFT_SQL = f"""WITH {TWEET_SCORES_CTE},
+per_tweet AS (
+    SELECT t.tweet_id, CAST(date_trunc('month', timezone('UTC', t.posted_at)) AS DATE) AS month,
+           len(tt.terms) AS n_grams, coalesce(sum(w.cnt), 0) AS n_known
+    FROM tweets t JOIN tweet_terms tt USING (tweet_id) LEFT JOIN tweet_w w USING (tweet_id)
+    GROUP BY t.tweet_id, t.posted_at, tt.terms)
+SELECT month, count(*)::BIGINT AS n_tweets, sum(n_grams)::BIGINT AS n_grams,
+       sum(n_known)::BIGINT AS n_known,
+       CASE WHEN sum(n_grams) = 0 THEN 0.0 ELSE sum(n_known)::DOUBLE / sum(n_grams) END AS coverage,
+       count(*) FILTER (WHERE n_known = 0)::BIGINT AS n_empty
+FROM per_tweet GROUP BY month"""
+TWEET_STREAM_HOURLY_HATE_SQL = f"""WITH {TWEET_SCORES_CTE}
+SELECT time_bucket(INTERVAL 1 HOUR, posted_at) AS window_start, count(*)::BIGINT AS n_tweets,
+       count(*) FILTER (WHERE label = 'HOF')::BIGINT AS n_hof,
+       count(*) FILTER (WHERE label = 'HOF')::DOUBLE / count(*) AS hof_share
+FROM tweet_scores GROUP BY window_start"""
+TWEET_STREAM_DEDUP_SQL = """SELECT DISTINCT tweet_id, author_id, posted_at, received_at, split, tweet
+FROM raw_tweets"""
