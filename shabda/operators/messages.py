@@ -41,9 +41,15 @@ def first_stops(messages: DataFrame, stops: tuple[str, ...], session: str = "ses
 
 
 def cut_at_stop(messages: DataFrame, stops: tuple[str, ...], session: str = "session_id",
-                order: str = "seq", text: str = "text") -> DataFrame:
-    """Messages that come before their session's first stop (all, if it has none)."""
-    stop = first_stops(messages, stops, session, order, text)
+                order: str = "seq", text: str = "text",
+                stop_source: DataFrame | None = None) -> DataFrame:
+    """Messages that come before their session's first stop (all, if it has none).
+
+    ``stop_source`` may be the table before deduplication: resent copies are exact, so
+    they do not change a session's first stop, and the stop search then needs no
+    deduplication shuffle of its own.
+    """
+    stop = first_stops(messages if stop_source is None else stop_source, stops, session, order, text)
     joined = messages.join(stop, session, "left")
     kept = joined.filter(F.col("stop_seq").isNull() | (F.col(order) < F.col("stop_seq")))
     return kept.drop("stop_seq")

@@ -29,7 +29,8 @@ def drop_blank_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_at_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's messages before its first 'exit'."""
-    kept = msg.cut_at_stop(_messages(spark, data_dir), msg.EXIT_STOPS)
+    kept = msg.cut_at_stop(_messages(spark, data_dir), msg.EXIT_STOPS,
+                           stop_source=tb.chat_messages(spark, data_dir))
     return kept.select("session_id", "seq", "sent_at", "text")
 
 
@@ -55,7 +56,7 @@ def page_replies(submissions: DataFrame, rules: list[msg.ReplyRule]) -> DataFram
 def chat_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: messages, blanks, first 'exit', kept messages and time range."""
     messages = _messages(spark, data_dir)
-    stops = msg.first_stops(messages, msg.EXIT_STOPS)
+    stops = msg.first_stops(tb.chat_messages(spark, data_dir), msg.EXIT_STOPS)
     joined = messages.join(stops, "session_id", "left")
     return joined.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -79,7 +80,8 @@ def _bot_replies(spark: SparkSession, data_dir: str, stops: tuple[str, ...],
                  emotion_name: str, hate_name: str) -> DataFrame:
     emotion = load_model(spark, data_dir, emotion_name)
     hate = load_model(spark, data_dir, hate_name)
-    kept = msg.cut_at_stop(_messages(spark, data_dir), stops)
+    kept = msg.cut_at_stop(_messages(spark, data_dir), stops,
+                           stop_source=tb.chat_messages(spark, data_dir))
     scored = score_with_both(emotion, hate, kept, "text")
     return scored.select("session_id", "seq", "emotion", "hate")
 
