@@ -91,6 +91,22 @@ def chat_bot_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bot_replies(spark, data_dir, msg.EXIT_STOPS, EMOTION_LR, HATE_LR)
 
 
+def session_emotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the bot's labels over the messages it answered (before 'exit').
+
+    Columns: n_scored, n_hof, n_negative, n_neutral, n_positive and last_emotion, the
+    emotion of the last answered message by seq. One partial aggregation per session.
+    """
+    replies = chat_bot_replies(spark, data_dir)
+    return replies.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count(F.when(F.col("hate") == "HOF", True)).alias("n_hof"),
+        F.count(F.when(F.col("emotion") == "-1", True)).alias("n_negative"),
+        F.count(F.when(F.col("emotion") == "0", True)).alias("n_neutral"),
+        F.count(F.when(F.col("emotion") == "1", True)).alias("n_positive"),
+        F.max_by("emotion", "seq").alias("last_emotion"))
+
+
 def chat_bot_replies_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second bot: stop at 'exit' or 'quit', Marathi-normalising cleaning."""
     return _bot_replies(spark, data_dir, msg.EXIT_QUIT_STOPS, EMOTION_LR_NORMALIZED,

@@ -51,15 +51,19 @@ def _tweet_tokens(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFr
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct tokens per source file and posting month, with exact tweet counts."""
-    tweets = tb.distinct_tweets(tb.raw_tweets(spark, data_dir).select(
-        "tweet_id", "split", "posted_at", "tweet"))
-    per_tweet = tweets.select("split", tb.utc_month("posted_at").alias("month"),
-                              tokenize(clean_basic("tweet")).alias("tokens"))
-    rows = per_tweet.select("split", "month", F.posexplode_outer("tokens").alias("pos", "token"))
-    return rows.groupBy("split", "month").agg(
-        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), True)).alias("n_tweets"),
-        F.approx_count_distinct("token", sketches.DISTINCT_RSD).cast("double").alias("approx_terms"))
+    """Estimated distinct tokens per source file and posting month, with exact tweet counts.
+
+    A HyperLogLog sketch ignores repeats, so redelivered copies need no deduplication for
+    the estimate; only (split, month, tweet_id) is deduplicated for the exact count.
+    """
+    tweets = tb.raw_tweets(spark, data_dir).select(
+        "tweet_id", "split", tb.utc_month("posted_at").alias("month"), "tweet")
+    tokens = tweets.select("split", "month", F.explode(tokenize(clean_basic("tweet"))).alias("token"))
+    sketch = sketches.approx_distinct(tokens, ["split", "month"], "token")
+    counts = (tweets.select("split", "month", "tweet_id").dropDuplicates(["tweet_id"])
+              .groupBy("split", "month").agg(F.count(F.lit(1)).alias("n_tweets")))
+    return counts.join(sketch, ["split", "month"], "left").select(
+        "split", "month", "n_tweets", F.coalesce("approx_terms", F.lit(0.0)).alias("approx_terms"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

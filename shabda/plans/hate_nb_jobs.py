@@ -143,12 +143,13 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> Da
 def author_hate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting accounts ranked by their number of tweets labelled hateful.
 
-    One partial aggregation per author absorbs even an account holding a large share of
-    all tweets.
+    Tweets are scored where they are read and only (tweet_id, author_id, label) is
+    shuffled to drop redelivered copies, which are exact. One partial aggregation per
+    author absorbs even an account holding a large share of all tweets.
     """
     model = load_model(spark, data_dir, HATE_NB)
-    tweets = tb.distinct_tweets(tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "tweet"))
-    scored = score_tweets_nb(model, tweets)
+    tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "tweet")
+    scored = tb.distinct_tweets(score_tweets_nb(model, tweets).select("tweet_id", "author_id", "label"))
     per_author = scored.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("n_tweets"),
         F.count(F.when(F.col("label") == HOF, True)).alias("n_hof"))

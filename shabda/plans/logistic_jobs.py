@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shabda.functions.text import clean
 from shabda.operators.logistic import LogisticTextModel
@@ -67,6 +68,28 @@ def lr_fit_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(model.coefficient_rows(), "label string, term string, coef double")
 
 
+def hate_lr_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k terms that push the logistic hate model hardest towards each class.
+
+    The binary model has one weight per term for the second class ('NOT'); the largest
+    weights are its most indicative terms and the most negative ones those of 'HOF'.
+    Ties go by term in code-point order.
+    """
+    weights = lr_fit_binary(spark, data_dir).filter(F.col("term") != "(intercept)")
+    model = load_model(spark, data_dir, HATE_LR)
+    negative, positive = model.labels.label_strings
+    towards = weights.select(
+        "term", "coef",
+        F.explode(F.array(F.struct(F.lit(positive).alias("label"), F.col("coef").alias("strength")),
+                          F.struct(F.lit(negative).alias("label"), (-F.col("coef")).alias("strength"))))
+        .alias("_t"))
+    w = Window.partitionBy("label").orderBy(F.desc("strength"), F.asc("term"))
+    ranked = towards.select(F.col("_t.label").alias("label"), "term", "coef",
+                            F.col("_t.strength").alias("strength"))
+    ranked = ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select("label", "rank", "term", "coef")
+
+
 def _prob_of(model: LogisticTextModel, prob_col: str, label) -> F.Column:
     return F.element_at(prob_col, model.labels.code_of(label) + 1)
 
@@ -125,11 +148,16 @@ def score_with_both(emotion: LogisticTextModel, hate: LogisticTextModel, df: Dat
 
 
 def _scored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scored row per distinct tweet, without the text.
+
+    Scoring is row-local, so it runs before deduplication; redelivered rows are exact
+    copies and score identically, and the shuffle then carries no tweet text.
+    """
     emotion = load_model(spark, data_dir, EMOTION_LR)
     hate = load_model(spark, data_dir, HATE_LR)
-    tweets = tb.distinct_tweets(tb.raw_tweets(spark, data_dir).select(
-        "tweet_id", "author_id", "posted_at", "split", "tweet"))
-    return score_with_both(emotion, hate, tweets, "tweet")
+    tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "posted_at", "split", "tweet")
+    scored = score_with_both(emotion, hate, tweets, "tweet").drop("tweet")
+    return tb.distinct_tweets(scored)
 
 
 def score_tweets_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,10 +173,11 @@ def hate_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the Naive Bayes and logistic hate models agree, per source file."""
     nb = load_model(spark, data_dir, HATE_NB)
     hate = load_model(spark, data_dir, HATE_LR)
-    tweets = tb.distinct_tweets(tb.raw_tweets(spark, data_dir).select("tweet_id", "split", "tweet"))
+    tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "split", "tweet")
     scored = score_tweets_nb(nb, tweets).withColumnRenamed("label", "nb")
     scored = hate.transform(scored, "tweet", "hate_").withColumnRenamed("hate_label", "lr")
-    return scored.groupBy("split", "nb", "lr").agg(F.count(F.lit(1)).alias("n"))
+    distinct = tb.distinct_tweets(scored.select("tweet_id", "split", "nb", "lr"))
+    return distinct.groupBy("split", "nb", "lr").agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_emotion_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,29 @@ def test_length_quantiles_rank_error(spark, medium):
         target = r.q * n
         assert below - 0.01 * n <= target <= at_most + 0.01 * n
     assert len(rows) == 3 * len(lengths)
+
+
+def test_hate_lr_top_terms(spark, small):
+    rows = logistic_jobs.hate_lr_top_terms(spark, small).collect()
+    by_label = {}
+    for r in rows:
+        by_label.setdefault(r.label, []).append(r)
+    assert set(by_label) == {"HOF", "NOT"}
+    for label, items in by_label.items():
+        items.sort(key=lambda r: r.rank)
+        assert [r.rank for r in items] == list(range(1, len(items) + 1))
+        strength = [(-r.coef if label == "HOF" else r.coef) for r in items]
+        assert strength == sorted(strength, reverse=True)
+
+
+def test_session_emotion_summary(spark, small):
+    summary = chat_jobs.session_emotion_summary(spark, small).collect()
+    replies = chat_jobs.chat_bot_replies(spark, small).collect()
+    assert sum(r.n_scored for r in summary) == len(replies)
+    for r in summary:
+        assert r.n_negative + r.n_neutral + r.n_positive == r.n_scored
+    last = {}
+    for r in replies:
+        if r.session_id not in last or r.seq > last[r.session_id][0]:
+            last[r.session_id] = (r.seq, r.emotion)
+    assert {r.session_id: r.last_emotion for r in summary} == {k: v[1] for k, v in last.items()}
