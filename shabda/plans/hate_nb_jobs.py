@@ -7,6 +7,8 @@ weight arrays, no shuffle); only reports and rollups aggregate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -159,12 +161,16 @@ def author_hate_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the three production models once, save them, and describe each."""
-    rows = []
-    for name in (HATE_NB, HATE_LR, EMOTION_LR):
-        model = train_model(spark, data_dir, name)
-        rows.append((name, int(model.vocabulary.n_docs), int(model.vocabulary.size),
-                     model.labels.label_strings))
+    """Train the three production models once, save them, and describe each.
+
+    The three fits are independent, so they are submitted from separate driver threads:
+    each L-BFGS iteration is a small job, and concurrent jobs keep the cluster busy.
+    """
+    names = (HATE_NB, HATE_LR, EMOTION_LR)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        models = list(pool.map(lambda name: train_model(spark, data_dir, name), names))
+    rows = [(name, int(m.vocabulary.n_docs), int(m.vocabulary.size), m.labels.label_strings)
+            for name, m in zip(names, models)]
     return spark.createDataFrame(rows, "model string, n_docs bigint, n_terms int, classes array<string>")
 
 
