@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shabda.operators import messages as msg
 from shabda.plans.cleaning_jobs import trim_sql
 from shabda.plans.logistic_jobs import score_with_both
-from shabda.plans.models import EMOTION_LR, EMOTION_LR_NORMALIZED, HATE_LR, HATE_LR_NORMALIZED, load_model
+from shabda.plans.models import EMOTION_LR, EMOTION_LR_NORMALIZED, HATE_LR, HATE_LR_NORMALIZED, load_models
 from shabda.sources import tables as tb
 
 
@@ -70,16 +70,14 @@ def chat_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message cleaned once and labelled by the emotion and hate models."""
-    emotion = load_model(spark, data_dir, EMOTION_LR)
-    hate = load_model(spark, data_dir, HATE_LR)
+    emotion, hate = load_models(spark, data_dir, (EMOTION_LR, HATE_LR))
     scored = score_with_both(emotion, hate, _messages(spark, data_dir), "text", clean_col="clean")
     return scored.select("session_id", "seq", "clean", "emotion", "hate")
 
 
 def _bot_replies(spark: SparkSession, data_dir: str, stops: tuple[str, ...],
                  emotion_name: str, hate_name: str) -> DataFrame:
-    emotion = load_model(spark, data_dir, emotion_name)
-    hate = load_model(spark, data_dir, hate_name)
+    emotion, hate = load_models(spark, data_dir, (emotion_name, hate_name))
     kept = msg.cut_at_stop(_messages(spark, data_dir), stops,
                            stop_source=tb.chat_messages(spark, data_dir))
     scored = score_with_both(emotion, hate, kept, "text")

@@ -16,7 +16,7 @@ from shabda.operators.logistic import LogisticTextModel
 from shabda.operators.metrics import classification_report, confusion_counts, share_within
 from shabda.plans.hate_nb_jobs import HOF, score_tweets_nb
 from shabda.plans.models import (EMOTION_LR, EMOTION_LR_NORMALIZED, HATE_LR, HATE_LR_NORMALIZED,
-                                 HATE_NB, load_model)
+                                 HATE_NB, load_model, load_models)
 from shabda.session import fresh_work_path
 from shabda.sources import tables as tb
 
@@ -153,8 +153,7 @@ def _scored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     Scoring is row-local, so it runs before deduplication; redelivered rows are exact
     copies and score identically, and the shuffle then carries no tweet text.
     """
-    emotion = load_model(spark, data_dir, EMOTION_LR)
-    hate = load_model(spark, data_dir, HATE_LR)
+    emotion, hate = load_models(spark, data_dir, (EMOTION_LR, HATE_LR))
     tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "posted_at", "split", "tweet")
     scored = score_with_both(emotion, hate, tweets, "tweet").drop("tweet")
     return tb.distinct_tweets(scored)
@@ -171,8 +170,7 @@ def score_tweets_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hate_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the Naive Bayes and logistic hate models agree, per source file."""
-    nb = load_model(spark, data_dir, HATE_NB)
-    hate = load_model(spark, data_dir, HATE_LR)
+    nb, hate = load_models(spark, data_dir, (HATE_NB, HATE_LR))
     tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "split", "tweet")
     scored = score_tweets_nb(nb, tweets).withColumnRenamed("label", "nb")
     scored = hate.transform(scored, "tweet", "hate_").withColumnRenamed("hate_label", "lr")

@@ -10,6 +10,7 @@ complete, so a half-written model is never loaded.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,3 +114,18 @@ def load_model(spark: SparkSession, data_dir: str, name: str, train_if_missing:
     model = RECIPES[name].load(spark, path)
     _LOADED[path] = model
     return model
+
+
+def load_models(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> list:
+    """Load several models; those not yet saved are trained concurrently first.
+
+    Fits are independent jobs of many small steps, so submitting them from separate
+    driver threads overlaps them on the cluster.
+    """
+    missing = [n for n in names
+               if model_path(spark, data_dir, n) not in _LOADED
+               and not exists(spark, f"{model_path(spark, data_dir, n)}/{COMPLETE_MARKER}")]
+    if len(missing) > 1:
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            list(pool.map(lambda n: train_model(spark, data_dir, n), missing))
+    return [load_model(spark, data_dir, n) for n in names]

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shabda.operators import messages as msg
 from shabda.plans.chat_jobs import page_replies
 from shabda.plans.logistic_jobs import score_with_both
-from shabda.plans.models import EMOTION_LR, HATE_LR, load_model
+from shabda.plans.models import EMOTION_LR, HATE_LR, load_models
 from shabda.session import fresh_work_path
 from shabda.sources import tables as tb
 from shabda.streaming.feeds import deduplicate, parquet_stream, run_to_files, wait
@@ -100,8 +100,7 @@ def chat_page_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages labelled by the saved emotion and hate models, from the feed as a stream."""
-    emotion = load_model(spark, data_dir, EMOTION_LR)
-    hate = load_model(spark, data_dir, HATE_LR)
+    emotion, hate = load_models(spark, data_dir, (EMOTION_LR, HATE_LR))
     run = fresh_work_path(spark, "score_message_stream")
     run_message_scoring(spark, emotion, hate, tb.table_path(data_dir, tb.CHAT_MESSAGES),
                         f"{run}/table", f"{run}/checkpoint")
