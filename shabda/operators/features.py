@@ -65,11 +65,6 @@ LOGISTIC_BASIC_SPEC = FeatureSpec("basic", ngram_max=1, max_features=5000, min_d
 LOGISTIC_NORMALIZED_SPEC = FeatureSpec("normalized", ngram_max=1, max_features=5000, min_df=1)
 
 
-def with_terms(df: DataFrame, spec: FeatureSpec, text_col: str, out: str = "terms") -> DataFrame:
-    """Add the spec's term array for each row."""
-    return df.withColumn(out, spec.terms(text_col))
-
-
 def exploded_term_frequencies(docs: DataFrame, terms_col: str = "terms",
                               keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (document, distinct term): the kept columns, term and tf."""

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 # A classification task with more distinct labels than this is rejected.
@@ -99,5 +98,3 @@ def require_two_classes(labels: LabelDictionary, what: str) -> None:
     if labels.size < 2:
         raise ValueError(f"{what}: training data holds fewer than two classes ({labels.labels})")
 
-
-LABEL_TYPES = {"string": T.StringType(), "int": T.IntegerType()}

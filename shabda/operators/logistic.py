@@ -148,5 +148,3 @@ def fit_logistic(train: DataFrame, text_col: str, label_col: str = "label",
     pipeline = PipelineModel(stages=feature_stages(vocab) + [clf])
     return LogisticTextModel(spec, vocab, labels, pipeline, int(n), label_type)
 
-
-__all__ = ["LogisticTextModel", "fit_logistic"]

@@ -21,7 +21,6 @@ agrees with this one and serves as a cross-check in the tests.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass, field
 
@@ -153,6 +152,3 @@ def fit_naive_bayes(train: DataFrame, text_col: str = "text", label_col: str = "
         theta.append([math.log((v + alpha) / denom) for v in n_ct[c]])
     return NaiveBayesTextModel(spec, vocab, labels, class_counts, theta, alpha, label_type)
 
-
-def describe(model: NaiveBayesTextModel) -> str:
-    return json.dumps({"classes": model.labels.label_strings, "terms": model.vocabulary.size})
