@@ -33,8 +33,8 @@ from shabda.operators.features import LOGISTIC_BASIC_SPEC, FeatureSpec, Vocabula
 from shabda.operators.labels import LabelDictionary, fit_labels, require_two_classes
 from shabda.operators.persist import read_meta, write_meta
 
-# Optimiser settings: the iteration cap of the original job and a tight tolerance so the
-# result sits at the unique minimiser, not merely near it.
+# Optimiser settings: an iteration cap of 1,000 and a tight tolerance so the result sits
+# at the unique minimiser, not merely near it.
 MAX_ITER = 1000
 TOLERANCE = 1e-12
 
