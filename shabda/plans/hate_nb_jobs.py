@@ -7,6 +7,7 @@ weight arrays, no shuffle); only reports and rollups aggregate.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from shabda.operators.metrics import (classification_report, confusion_counts, r
                                       with_summary)
 from shabda.operators.naive_bayes import NaiveBayesTextModel, fit_naive_bayes
 from shabda.plans.cleaning_jobs import devanagari_sql
-from shabda.plans.feature_jobs import NB_VOCABULARY_CTE, POST_WEIGHTS_CTE, ngrams_sql, tokens_sql
+from shabda.plans.feature_jobs import (NB_VOCABULARY_CTE, POST_WEIGHTS_CTE, nb_vocabulary_cte,
+                                       ngrams_sql, tokens_sql)
 from shabda.plans.models import (EMOTION_LR, HATE_LR, HATE_NB, RECIPES, hate_lr_training,
                                  load_model, train_model)
 from shabda.session import checkpoint_root
@@ -176,7 +178,7 @@ def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, one view per table) for the Naive Bayes jobs, built on the
 # vocabulary and post-weight steps of the feature jobs.
-NB_MODEL_CTE = f"""{NB_VOCABULARY_CTE},
+NB_MODEL_STEPS = """
 train_w AS (
     SELECT c.source, c.doc_id, v.term_id, (1 + ln(c.cnt)) * v.idf AS w
     FROM train_counts c JOIN vocabulary v USING (term)),
@@ -195,7 +197,7 @@ theta AS (
     LEFT JOIN totals t ON t.label = c.label),
 prior AS (SELECT label, ln(n_c / n) AS log_prior FROM class_docs, n_docs)"""
 
-NB_PREDICT_CTE = f"""{NB_MODEL_CTE}, {POST_WEIGHTS_CTE},
+NB_PREDICT_STEPS = """
 class_scores AS (
     SELECT p.post_id, p.split, p.label, pr.label AS cls,
            pr.log_prior + coalesce(sum(x.weight * th.theta), 0) AS score
@@ -237,6 +239,33 @@ summary AS (
            sum(support)::BIGINT AS support
     FROM report GROUP BY split)"""
 
+NB_MODEL_CTE = f"{NB_VOCABULARY_CTE},{NB_MODEL_STEPS}"
+NB_PREDICT_CTE = f"{NB_MODEL_CTE}, {POST_WEIGHTS_CTE},{NB_PREDICT_STEPS}"
+
+# CTE names of one model chain; the ablation renames them per variant.
+_CHAIN_NAMES = ("train_docs", "train_tokens", "train_terms", "n_docs", "train_counts",
+                "term_stats", "top_terms", "vocabulary", "train_w", "train_x", "class_docs",
+                "n_ct", "totals", "v_size", "theta", "prior", "post_tokens", "post_terms",
+                "post_counts", "post_w", "post_x", "class_scores", "pred", "predictions",
+                "cells", "roles", "per_class", "report", "summary")
+
+
+def _renamed_chain(with_augment: bool, prefix: str) -> str:
+    chain = (f"{nb_vocabulary_cte(with_augment)},{NB_MODEL_STEPS}, {POST_WEIGHTS_CTE},"
+             f"{NB_PREDICT_STEPS}, {REPORT_CTE}")
+    pattern = r"\b(" + "|".join(_CHAIN_NAMES) + r")\b"
+    return re.sub(pattern, lambda m: f"{prefix}_{m.group(1)}", chain)
+
+
+AUGMENTATION_ABLATION_SQL = f"""WITH {_renamed_chain(True, "w")}, {_renamed_chain(False, "wo")}
+SELECT 'with' AS variant, s.split, s.accuracy, s.macro_f1, coalesce(r.recall, 0.0) AS hof_recall,
+       coalesce(r.predicted, 0)::BIGINT AS n_pred_hof
+FROM w_summary s LEFT JOIN w_report r ON r.split = s.split AND r.label = 'HOF'
+UNION ALL
+SELECT 'without', s.split, s.accuracy, s.macro_f1, coalesce(r.recall, 0.0),
+       coalesce(r.predicted, 0)::BIGINT
+FROM wo_summary s LEFT JOIN wo_report r ON r.split = s.split AND r.label = 'HOF'"""
+
 NB_FIT_SQL = f"""WITH {NB_MODEL_CTE}
 SELECT th.label, th.term, pr.log_prior, th.theta FROM theta th JOIN prior pr USING (label)"""
 NB_PREDICT_SQL = f"""WITH {NB_PREDICT_CTE}
