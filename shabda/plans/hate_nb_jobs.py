@@ -130,7 +130,8 @@ def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
-    """Dense rank of ``value_col`` descending, without a single-partition window over rows.
+    """Dense rank of a non-negative count column, descending, without a single-partition
+    window over all rows.
 
     Only the distinct values are ranked (their number is far smaller than the number of
     rows), and the ranks are joined back by value. The input is checkpointed to the
@@ -141,7 +142,11 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> Da
     values = df.select(value_col).distinct()
     ranks = values.withColumn(rank_col, F.row_number().over(Window.orderBy(F.desc(value_col)))
                               .cast("int"))
-    return df.join(ranks, value_col)
+    # k distinct non-negative counts need at least k(k-1)/2 counted items, so the ranks
+    # table has at most sqrt(2 N) + 1 rows for N items in total: small enough to
+    # broadcast, which also keeps the most common value (usually 0) from forming one
+    # oversized join partition.
+    return df.join(F.broadcast(ranks), value_col)
 
 
 def author_hate_share(spark: SparkSession, data_dir: str) -> DataFrame:
