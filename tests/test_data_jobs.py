@@ -191,3 +191,49 @@ def test_session_emotion_summary(spark, small):
         if r.session_id not in last or r.seq > last[r.session_id][0]:
             last[r.session_id] = (r.seq, r.emotion)
     assert {r.session_id: r.last_emotion for r in summary} == {k: v[1] for k, v in last.items()}
+
+
+def _features(model, df, text_col):
+    feats = df.select("tweet_id", model.spec.terms(text_col).alias("_lr_terms"))
+    for stage in model.pipeline.stages[:-1]:
+        feats = stage.transform(feats)
+    rows = feats.select("tweet_id", "_lr_features").collect()
+    x = np.zeros((len(rows), model.vocabulary.size))
+    for i, r in enumerate(rows):
+        x[i, r._lr_features.indices] = r._lr_features.values
+    return [r.tweet_id for r in rows], x
+
+
+def test_batch_scores_match_numpy(spark, small):
+    """Emotion and hate probabilities recomputed from the reported weights."""
+    emotion = load_model(spark, small, EMOTION_LR)
+    hate = load_model(spark, small, HATE_LR)
+    tweets = tb.distinct_tweets(tb.raw_tweets(spark, small).select("tweet_id", "tweet"))
+    scored = {r.tweet_id: r for r in logistic_jobs.score_tweets_batch(spark, small).collect()}
+
+    weights = {}
+    for r in logistic_jobs.lr_fit_multiclass(spark, small).collect():
+        weights.setdefault(r.label, {})[r.term] = r.coef
+    labels = ["-1", "0", "1"]
+    ids, x = _features(emotion, tweets, "tweet")
+    w = np.array([[weights[lab][t] for t in emotion.vocabulary.terms] for lab in labels])
+    b = np.array([weights[lab]["(intercept)"] for lab in labels])
+    z = x @ w.T + b
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    for tid, probs in zip(ids, p):
+        row = scored[tid]
+        assert row.emotion_prob == pytest.approx(probs.max(), abs=1e-9)
+        top = np.sort(probs)
+        if top[-1] - top[-2] > 1e-6:
+            assert row.emotion == labels[int(probs.argmax())]
+
+    coefs = {r.term: r.coef for r in logistic_jobs.lr_fit_binary(spark, small).collect()}
+    ids, x = _features(hate, tweets, "tweet")
+    wb = np.array([coefs[t] for t in hate.vocabulary.terms])
+    prob_not = 1 / (1 + np.exp(-(x @ wb + coefs["(intercept)"])))
+    for tid, pn in zip(ids, prob_not):
+        row = scored[tid]
+        assert row.hof_prob == pytest.approx(1 - pn, abs=1e-9)
+        if abs(pn - 0.5) > 1e-6:
+            assert row.hate == ("NOT" if pn > 0.5 else "HOF")
