@@ -33,10 +33,12 @@ from shabda.operators.features import LOGISTIC_BASIC_SPEC, FeatureSpec, Vocabula
 from shabda.operators.labels import LabelDictionary, fit_labels, require_two_classes
 from shabda.operators.persist import read_meta, write_meta
 
-# Optimiser settings: an iteration cap of 1,000 and a tight tolerance so the result sits
-# at the unique minimiser, not merely near it.
-MAX_ITER = 1000
-TOLERANCE = 1e-12
+# Optimiser settings. MLlib's tolerance bounds the relative change of the averaged loss;
+# the minimiser is defined on the summed loss, n times larger, so the tolerance must be
+# tight for the summed gradient to vanish (about 1e-5 per weight at 1e-14 on 10,000
+# tweets). The cap is high enough that convergence, not the cap, ends the fit.
+MAX_ITER = 5000
+TOLERANCE = 1e-14
 
 _TERMS, _COUNTS, _TFIDF, _FEATURES = "_lr_terms", "_lr_counts", "_lr_tfidf", "_lr_features"
 _RAW, _PROB, _PRED = "_lr_raw", "_lr_probability", "_lr_prediction"
