@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,6 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the paths, their sizes and modification times."""
-    import hashlib
-
     h = hashlib.sha1()
     for p in paths:
         fs, hpath = _fs_and_path(spark, p)

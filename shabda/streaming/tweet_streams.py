@@ -68,7 +68,12 @@ def run_hourly_hate(spark: SparkSession, model: NaiveBayesTextModel, source: str
 
 
 def read_hourly_hate(spark: SparkSession, output: str) -> DataFrame:
-    """The hourly table: per-batch counts summed by hour."""
+    """The hourly table: per-batch counts summed by hour.
+
+    A long-running stream leaves one small folder per micro-batch; writing this result
+    to a new table from time to time, and reading it plus later batches, keeps the
+    number of files bounded.
+    """
     deltas = spark.read.parquet(output)
     per_hour = deltas.groupBy("window_start").agg(
         F.sum("n_tweets").alias("n_tweets"), F.sum("n_hof").alias("n_hof"))
