@@ -45,7 +45,6 @@ def main(argv: list[str] | None = None) -> int:
         getattr(writer, args.format)(args.out)
     else:
         result.show(args.show, truncate=80)
-    spark.stop()
     return 0
 
 

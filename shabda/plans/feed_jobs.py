@@ -56,8 +56,8 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     A HyperLogLog sketch ignores repeats, so redelivered copies need no deduplication for
     the estimate; only (split, month, tweet_id) is deduplicated for the exact count.
     """
-    tweets = tb.raw_tweets(spark, data_dir).select(
-        "tweet_id", "split", tb.utc_month("posted_at").alias("month"), "tweet")
+    tweets = tb.spread(tb.raw_tweets(spark, data_dir).select(
+        "tweet_id", "split", tb.utc_month("posted_at").alias("month"), "tweet"))
     tokens = tweets.select("split", "month", F.explode(tokenize(clean_basic("tweet"))).alias("token"))
     sketch = sketches.approx_distinct(tokens, ["split", "month"], "token")
     counts = (tweets.select("split", "month", "tweet_id").dropDuplicates(["tweet_id"])

@@ -157,7 +157,7 @@ def author_hate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     author absorbs even an account holding a large share of all tweets.
     """
     model = load_model(spark, data_dir, HATE_NB)
-    tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "tweet")
+    tweets = tb.spread(tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "tweet"))
     scored = tb.distinct_tweets(score_tweets_nb(model, tweets).select("tweet_id", "author_id", "label"))
     per_author = scored.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("n_tweets"),

@@ -29,6 +29,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a small table written as one row group is
+    read by a single task. Jobs that score rows before shuffling them call this so the
+    row-local text work still uses every core; such inputs are small, so the round-robin
+    shuffle is cheap, and an input that already has enough splits is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
