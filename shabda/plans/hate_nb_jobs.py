@@ -348,7 +348,7 @@ SELECT month, count(*)::BIGINT AS n_tweets, sum(n_grams)::BIGINT AS n_grams,
        count(*) FILTER (WHERE n_known = 0)::BIGINT AS n_empty
 FROM per_tweet GROUP BY month"""
 TWEET_STREAM_HOURLY_HATE_SQL = f"""WITH {TWEET_SCORES_CTE}
-SELECT time_bucket(INTERVAL 1 HOUR, posted_at) AS window_start, count(*)::BIGINT AS n_tweets,
+SELECT time_bucket(INTERVAL 1 HOUR, posted_at, 'UTC') AS window_start, count(*)::BIGINT AS n_tweets,
        count(*) FILTER (WHERE label = 'HOF')::BIGINT AS n_hof,
        count(*) FILTER (WHERE label = 'HOF')::DOUBLE / count(*) AS hof_share
 FROM tweet_scores GROUP BY window_start"""
