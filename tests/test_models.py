@@ -200,3 +200,22 @@ def test_vocabulary_ignores_held_out_rows(spark):
     assert vocab.terms == ["aa", "bb"]
     stats = {r.term: (r.df, r.cf) for r in term_stats(train, "terms", 1).collect()}
     assert stats == {"aa": (2, 2), "bb": (1, 1)}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rows = [(f"aa bb cc{i % 7} dd{i % 3}", "HOF" if i % 3 else "NOT") for i in range(60)]
+    one = spark.createDataFrame(rows, "text string, label string").coalesce(1)
+    many = spark.createDataFrame(rows, "text string, label string").repartition(7)
+    a = fit_naive_bayes(one, "text", "label", SPEC)
+    b = fit_naive_bayes(many, "text", "label", SPEC)
+    assert a.vocabulary.terms == b.vocabulary.terms
+    assert np.allclose(np.array(a.theta), np.array(b.theta), atol=1e-12)
+    assert a.class_counts == b.class_counts
+
+
+def test_weights_have_unit_or_zero_length(spark, nb_model):
+    docs = spark.createDataFrame([(0, "aa bb aa bb cc"), (1, "zz yy"), (2, None), (3, "cc cc cc")],
+                                 "i int, text string")
+    for r in nb_model.featurize(docs, "text", prefix="").collect():
+        norm = sum(w * w for w in r.weights)
+        assert norm == pytest.approx(1.0, abs=1e-12) or (norm == 0 and r.weights == [])
