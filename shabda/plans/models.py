@@ -82,6 +82,11 @@ RECIPES: dict[str, ModelRecipe] = {
 }
 
 
+# Models already loaded or trained by this process, by storage path. A saved model
+# predicts exactly as the in-memory one, so either may serve later jobs.
+_LOADED: dict[str, object] = {}
+
+
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     recipe = RECIPES[name]
     key = fingerprint(spark, [tb.table_path(data_dir, t) for t in recipe.tables])
@@ -95,13 +100,10 @@ def train_model(spark: SparkSession, data_dir: str, name: str):
     path = model_path(spark, data_dir, name)
     model.save(spark, path)
     touch(spark, f"{path}/{COMPLETE_MARKER}")
+    _LOADED[path] = model
     return model
 
 
-# Models already loaded by this process, by storage path.
-_LOADED: dict[str, object] = {}
-
-
 def load_model(spark: SparkSession, data_dir: str, name: str, train_if_missing: bool = True):
     """Load the saved model for these inputs, training and saving it first if needed."""
     path = model_path(spark, data_dir, name)
