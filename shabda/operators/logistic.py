@@ -18,6 +18,7 @@ whole model is a ``PipelineModel`` that saves, reloads and scores batch or strea
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -40,6 +41,9 @@ from shabda.operators.persist import read_meta, write_meta
 MAX_ITER = 5000
 TOLERANCE = 1e-14
 
+# Training rows per partition of the cached feature vectors during L-BFGS.
+ROWS_PER_PARTITION = 200_000
+
 _TERMS, _COUNTS, _TFIDF, _FEATURES = "_lr_terms", "_lr_counts", "_lr_tfidf", "_lr_features"
 _RAW, _PROB, _PRED = "_lr_raw", "_lr_probability", "_lr_prediction"
 
@@ -134,6 +138,11 @@ def fit_logistic(train: DataFrame, text_col: str, label_col: str = "label",
         vocab = Vocabulary.fit(docs, spec, _TERMS, n_docs=n)
         features = PipelineModel(stages=feature_stages(vocab))
         train_features = features.transform(docs).select("_lr_label", _FEATURES)
+        # Every L-BFGS step is a job over all partitions; partitions beyond what the rows
+        # need only add per-step overhead, so the cached vectors are sized by row count.
+        wanted = max(1, math.ceil(n / ROWS_PER_PARTITION))
+        if train_features.rdd.getNumPartitions() > wanted:
+            train_features = train_features.coalesce(wanted)
         train_features = train_features.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lr = LogisticRegression(
