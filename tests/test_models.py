@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import SparseVector
 
@@ -219,3 +221,13 @@ def test_weights_have_unit_or_zero_length(spark, nb_model):
     for r in nb_model.featurize(docs, "text", prefix="").collect():
         norm = sum(w * w for w in r.weights)
         assert norm == pytest.approx(1.0, abs=1e-12) or (norm == 0 and r.weights == [])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "c", "aa", "b c", "\u091c\u093c"]), max_size=12),
+                min_size=20, max_size=20))
+def test_term_frequencies_random(spark, docs):
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, t array<string>")
+    got = [sorted((r.term, r.tf) for r in row.f)
+           for row in df.select("i", term_frequencies("t").alias("f")).orderBy("i").collect()]
+    assert got == [sorted({(w, d.count(w)) for w in d}) for d in docs]

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from shabda.operators import messages as msg
 from shabda.operators.features import FeatureSpec
+from shabda.operators.logistic import fit_logistic
 from shabda.operators.naive_bayes import fit_naive_bayes
 from shabda.plans.chat_jobs import page_replies
 from shabda.plans.hate_nb_jobs import score_tweets_nb
+from shabda.plans.logistic_jobs import score_with_both
 from shabda.sources import tables as tb
 from shabda.streaming import chat_streams, tweet_streams
 
@@ -135,3 +137,20 @@ def test_page_stream_equals_batch(spark, scratch):
     streamed = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     batch = page_replies(msg.page_submissions(_all_messages(spark)), rules).collect()
     assert streamed == sorted(tuple(r) for r in batch)
+
+
+def test_message_scoring_stream_equals_batch(spark, scratch):
+    emotion = fit_logistic(spark.createDataFrame(
+        [("happy day", 1), ("angry hate", -1), ("ok day", 0), ("hate hate", -1), ("happy", 1),
+         ("ok", 0)], "text string, label int"), "text")
+    hate = fit_logistic(spark.createDataFrame(
+        [("hate hate", "HOF"), ("angry hate", "HOF"), ("happy day", "NOT"), ("ok", "NOT")],
+        "text string, label string"), "text")
+    out, cp = f"{scratch}/scored", f"{scratch}/cp"
+    _feed_in_steps(spark, scratch, CHAT_FILES, tb.CHAT_MESSAGES_SCHEMA,
+                   lambda src: chat_streams.run_message_scoring(spark, emotion, hate, src, out, cp))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    batch = score_with_both(emotion, hate, _all_messages(spark), "text", clean_col="clean")
+    expected = sorted(tuple(r) for r in batch.select("session_id", "seq", "clean", "emotion", "hate").collect())
+    assert streamed == expected
+    assert len(streamed) == _all_messages(spark).count()
