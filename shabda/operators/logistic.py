@@ -38,7 +38,7 @@ from shabda.operators.persist import read_meta, write_meta
 # the minimiser is defined on the summed loss, n times larger, so the tolerance must be
 # tight for the summed gradient to vanish (about 1e-5 per weight at 1e-14 on 10,000
 # tweets). The cap is high enough that convergence, not the cap, ends the fit.
-MAX_ITER = 5000
+MAX_ITER = 10_000
 TOLERANCE = 1e-14
 
 # Training rows per partition of the cached feature vectors during L-BFGS.
