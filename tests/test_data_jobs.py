@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shabda.functions.text import clean_basic
 from shabda.functions.tokens import tokenize
-from shabda.plans import chat_jobs, feed_jobs, hate_nb_jobs, logistic_jobs
+from shabda.plans import chat_jobs, cleaning_jobs, feed_jobs, hate_nb_jobs, logistic_jobs
 from shabda.plans.models import EMOTION_LR, HATE_LR, HATE_NB, load_model, model_path
 from shabda.operators.logistic import LogisticTextModel
 from shabda.operators.naive_bayes import NaiveBayesTextModel
@@ -237,3 +237,10 @@ def test_batch_scores_match_numpy(spark, small):
         assert row.hof_prob == pytest.approx(1 - pn, abs=1e-9)
         if abs(pn - 0.5) > 1e-6:
             assert row.hate == ("NOT" if pn > 0.5 else "HOF")
+
+
+def test_tweets_clean_load_writes_partitions_by_split(spark, small):
+    df = cleaning_jobs.tweets_clean_load(spark, small)
+    files = df.inputFiles()
+    assert files and all(("/split=extra/" in f) or ("/split=valid/" in f) for f in files)
+    assert df.count() == tb.distinct_tweets(tb.raw_tweets(spark, small)).count()
