@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shabda.llm import licenses, secrets, simhash, token_counts
+from shabda.llm import licenses, neighbours, ppm, secrets, simhash, token_counts
 from shabda.llm.common import documents
 
 
@@ -29,3 +30,14 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.license_scan(documents(spark, data_dir))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a byte model of the training documents."""
+    return ppm.language_model_scores(documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth embedding."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
