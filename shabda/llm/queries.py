@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shabda.llm import licenses, neighbours, ppm, secrets, simhash, token_counts
+from shabda.llm import licenses, neighbours, ppm, quality, repeats, secrets, simhash, token_counts
 from shabda.llm.common import documents
 
 
@@ -41,3 +41,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth embedding."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers' labels as one grade: 0 toxic, 1 of low quality, 2 good."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def select_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that readers would probably rate as good, with their expected grade."""
+    kept = quality.select_quality(documents(spark, data_dir), ratings(spark, data_dir))
+    return kept.select("doc_id", "expected_grade", "top_probability")
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier documents hold already, and a digest of the rest."""
+    trimmed = repeats.remove_repeats(documents(spark, data_dir))
+    return trimmed.select("doc_id", (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+                          "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
