@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shabda.llm import licenses, neighbours, ppm, quality, repeats, secrets, simhash, token_counts
+from shabda.llm import benchmarks, licenses, mixing, neighbours, ppm, quality, repeats, secrets, simhash, token_counts
 from shabda.llm.common import documents
 
 
@@ -61,3 +61,24 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed = repeats.remove_repeats(documents(spark, data_dir))
     return trimmed.select("doc_id", (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
                           "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold or reword benchmark items, with the items."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return benchmarks.benchmark_matches(documents(spark, data_dir), items)
+
+
+# Shares of all words by language: English gives way to the three smaller languages.
+LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every labelled document, as its domain."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id")
+    return documents(spark, data_dir).select("doc_id", F.col("lang").alias("domain")).join(labels, "doc_id")
+
+
+def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to repeat every document for the wanted balance of languages."""
+    return mixing.mixing_rates(documents(spark, data_dir), languages(spark, data_dir), LANGUAGE_SHARES, least_rate=1.0)

@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,16 +80,8 @@ def learn_formats(spans: DataFrame) -> Formats:
     return Formats(examples)
 
 
-def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Secrets of every row of ``docs``.
-
-    Columns: id; ``n_assign``, ``n_access``, ``n_hex`` count the pattern matches;
-    ``base_sha256`` digests their ``kind:start:end`` list; ``spans`` lists all spans that way,
-    those found by format as kind ``format``. Offsets count code points, ends excluded. A
-    missing text counts as empty and has no spans; repeated rows are scanned each; other
-    columns are ignored; an empty table gives an empty result. Without labelled credentials
-    in the corpus no format is learnt and only the patterns count.
-    """
+def _candidates(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Formats]:
+    """(id, spans) with pattern matches and long tokens of each row, and the formats they teach."""
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("value", pa.string())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +97,44 @@ def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     schema = f"`{id_col}` long, spans array<struct<start:long, end:long, kind:string, value:string>>"
     scanned = stored(docs.select(id_col, text_col).mapInArrow(scan, schema), "secret-spans")
-    formats = learn_formats(scanned.select(F.explode("spans").alias("s")).select("s.kind", "s.value"))
+    return scanned, learn_formats(scanned.select(F.explode("spans").alias("s")).select("s.kind", "s.value"))
+
+
+def redact_secrets(docs: DataFrame, mask: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret value in its texts replaced by ``mask``; all rows and columns stay.
+
+    The words that introduce a credential stay too. A missing text stays missing.
+    """
+    _, formats = _candidates(docs, id_col, text_col)
+
+    def redact(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield batch.map(clean, na_action="ignore")
+
+    def clean(text: str) -> str:
+        base = pattern_spans(text)
+        found = base + [s for s in _other_tokens(text, base) if formats.score(s[3]) >= formats.threshold]
+        parts, at = [], 0
+        for start, end in sorted((end - len(value), end) for _, end, _, value in found):
+            if start >= at:
+                parts += [text[at:start], mask]
+            at = max(at, end)
+        return "".join([*parts, text[at:]])
+
+    return docs.withColumn(text_col, F.pandas_udf(redact, "string")(text_col))
+
+
+def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Secrets of every row of ``docs``.
+
+    Columns: id; ``n_assign``, ``n_access``, ``n_hex`` count the pattern matches;
+    ``base_sha256`` digests their ``kind:start:end`` list; ``spans`` lists all spans that way,
+    those found by format as kind ``format``. Offsets count code points, ends excluded. A
+    missing text counts as empty and has no spans; repeated rows are scanned each; other
+    columns are ignored; an empty table gives an empty result. Without labelled credentials
+    in the corpus no format is learnt and only the patterns count.
+    """
+    scanned, formats = _candidates(docs, id_col, text_col)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -183,14 +183,25 @@ def simhash_near_dedup(docs: DataFrame, width: int = 3, max_bits: int = 3,
     The fingerprint is 16 lower-case hexadecimal digits. Rows whose fingerprints differ in
     at most ``max_bits`` bits are linked, and ``component_id`` is the smallest id reachable
     over links, the row itself included. A missing text counts as empty; texts without words
-    have fingerprint zero and are linked like any other; a repeated id stays repeated; other
-    columns are ignored; an empty table gives an empty result.
+    have fingerprint zero and are linked like any other; a repeated id stays repeated; a missing
+    id names no group; other columns are ignored; an empty table gives an empty result.
     """
     signed = stored(fingerprints(docs, width, id_col, text_col), "fingerprints")
     prints = stored(signed.groupBy("fp").agg(F.min(id_col).alias("node")), "fingerprint-nodes")
-    parts = connected_components(near_links(prints, max_bits))
+    parts = connected_components(near_links(prints.filter("node is not null"), max_bits))
     classes = stored(prints.join(parts, "node", "left")
                      .select("fp", F.coalesce("component", "node").alias("component_id")),
                      "fingerprint-classes")
     return signed.join(classes, "fp").select(
         id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_copies(docs: DataFrame, width: int = 3, max_bits: int = 3, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id.
+
+    Of rows that repeat this id one stays. Rows without an id cannot be chosen and are left out.
+    """
+    groups = simhash_near_dedup(docs, width, max_bits, id_col, text_col)
+    chosen = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
+    return docs.join(chosen, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
