@@ -69,12 +69,28 @@ def blocks(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def pieces(batch: pa.RecordBatch, overlap: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(id, word numbers) of bounded parts of each text that share ``overlap`` words."""
-    for key, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-        words = np.frombuffer(words.as_py(), np.int32)
-        for at in range(0, max(len(words) - overlap, 1), PIECE):
-            yield key, words[at:at + PIECE + overlap]
+def chunks(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(ids, begins, ends, word numbers) of many short texts, or bounded parts of long ones, at a time.
+
+    Every text starts a passage; parts of one text share ``overlap`` words.
+    """
+    keys, begins, ends, words, at = [], [], [], [], 0
+    for batch in batches:
+        for key, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = np.frombuffer(found.as_buffer(), np.int32)
+            for start in range(0, max(len(found) - overlap, 1), PIECE):
+                part = found[start:start + PIECE + overlap]
+                keys.append(key)
+                begins.append(at)
+                ends.append(at + len(part))
+                padded = -len(part) % (BLOCK * PASSAGE)
+                words += [part, np.zeros(padded, np.int32)]
+                at += len(part) + padded
+                if at > PIECE:
+                    yield np.array(keys), np.array(begins), np.array(ends), np.concatenate(words)
+                    keys, begins, ends, words, at = [], [], [], [], 0
+    if at:
+        yield np.array(keys), np.array(begins), np.array(ends), np.concatenate(words)
 
 
 def _passages(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,10 +124,9 @@ def latent_space(texts: DataFrame, bench: Benchmark) -> np.ndarray:
 
     def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = np.zeros(size, np.int64)
-        for batch in batches:
-            for _, words in pieces(batch, 0):
-                count += np.bincount(_passages(words)[1], minlength=size)
-                count[0] += -(-len(words) // (BLOCK * PASSAGE))
+        for *_, words in chunks(batches, 0):
+            count += np.bincount(_passages(words)[1], minlength=size)
+            count[0] += len(words) // (BLOCK * PASSAGE)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(count)], names=["word", "n"])
 
     rows = texts.mapInArrow(frequency, "word long, n long").groupBy("word").agg(F.sum("n")).toArrow()
@@ -123,17 +138,8 @@ def latent_space(texts: DataFrame, bench: Benchmark) -> np.ndarray:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(probe.shape)
-        for batch in batches:
-            waiting, first, at = [], [], 0
-            for _, words in pieces(batch, 0):
-                padded = -len(words) % (BLOCK * PASSAGE)  # each text starts a passage
-                waiting += [words, np.zeros(padded, np.int32)]
-                at += len(words) + padded
-                if at > PIECE:
-                    _sketch(_passages(np.concatenate(waiting)), idf, probe, total)
-                    waiting, at = [], 0
-            if waiting:
-                _sketch(_passages(np.concatenate(waiting)), idf, probe, total)
+        for *_, words in chunks(batches, 0):
+            _sketch(_passages(words), idf, probe, total)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(list(total), pa.list_(pa.float64()))],
                                          names=["word", "row"])
 
@@ -156,8 +162,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_cosine: float
                       item_text_col: str = "text") -> DataFrame:
     """(id, item, cosine, share) for each document and benchmark item that it holds or rewords.
 
-    ``share`` is that of the item's words which the document repeats in order within one and a
-    half times the item's length; ``least_share`` of them are needed, and half of the answer's.
+    ``share`` is that of the item's words which the document repeats in order within the
+    item's length and two dozen words around; ``least_share`` of them are needed, and half of the answer's.
     Case and punctuation do not count. The benchmark is read whole into memory, as test sets are
     small. Missing texts and texts without words match nothing; rows that share an id are
     searched each and reported once for an item; an empty table gives an empty result.
@@ -187,23 +193,28 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_cosine: float
         queries[size] = np.array(members), sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-12)[:, None]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for keys, begins, ends, words in chunks(batches, 2 * bench.longest):
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            for key, words in pieces(batch, 2 * bench.longest):
-                sums = np.concatenate([np.zeros((1, vectors.shape[1])), np.cumsum(blocks(words, vectors), axis=0)])
-                start = np.arange(len(sums) - 1)
-                for size, (members, wanted) in queries.items():
-                    window = (sums[np.minimum(start + size, len(start))] - sums[start]).astype(np.float32)
-                    near = window @ wanted.T.astype(np.float32)
-                    near /= np.maximum(np.linalg.norm(window, axis=1), 1e-6)[:, None]
-                    for at, member in zip(*(x.tolist() for x in np.nonzero(near >= least_cosine))):
-                        item, text, answer = bench.items[members[member]]
-                        margin = max(BLOCK, len(text) // 4)
-                        around = words[max(at * BLOCK - margin, 0):at * BLOCK + len(text) + margin].tolist()
-                        share = common_subsequence(text, around) / len(text)
-                        if (share >= least_share and 2 * common_subsequence(answer, around) >= len(answer)
-                                and share > found.get((key, item), (0, 0))[1]):
-                            found[key, item] = float(near[at, member]), share
+            sums = np.concatenate([np.zeros((1, vectors.shape[1])), np.cumsum(blocks(words, vectors), axis=0)])
+            known = np.concatenate([[0], np.cumsum(np.add.reduceat(words > 0, np.arange(0, len(words), BLOCK), dtype=np.int64))])
+            last = len(known) - 1
+            for size, (members, wanted) in queries.items():
+                # A window can only match if enough benchmark words lie in and next to it.
+                start = np.arange(last)
+                held = known[np.minimum(start + size + 2, last)] - known[np.maximum(start - 2, 0)]
+                start = start[held >= least_share * min(len(bench.items[i][1]) for i in members)]
+                window = (sums[np.minimum(start + size, last)] - sums[start]).astype(np.float32)
+                near = window @ wanted.T
+                near /= np.maximum(np.linalg.norm(window, axis=1), 1e-6)[:, None]
+                for at, member in zip(*(x.tolist() for x in np.nonzero(near >= least_cosine))):
+                    item, text, answer = bench.items[members[member]]
+                    place = start[at] * BLOCK
+                    row = np.searchsorted(begins, place, "right") - 1
+                    around = words[max(place - 2 * BLOCK, begins[row]):min(place + (size + 2) * BLOCK, ends[row])].tolist()
+                    key, share = int(keys[row]), common_subsequence(text, around) / len(text)
+                    if (share >= least_share and 2 * common_subsequence(answer, around) >= len(answer)
+                            and share > found.get((key, item), (0, 0))[1]):
+                        found[key, item] = float(near[at, member]), share
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[i] for k in found], pa.int64()) for i in (0, 1)]
                 + [pa.array([v[i] for v in found.values()], pa.float64()) for i in (0, 1)],

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shabda.session import fresh_work_path
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -18,10 +20,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back.
 
     Later steps then start from files every executor can reach, so a lost executor costs
-    a re-read and never a recomputation of the whole lineage.
+    a re-read and never a recomputation of the whole lineage. The shuffle files of the query
+    that wrote the table are removed with its end.
     """
-    path = fresh_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    spark, path = df.sparkSession, fresh_work_path(df.sparkSession, name)
+    before = spark.conf.get(_REMOVE_SHUFFLES, None)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_REMOVE_SHUFFLES) if before is None else spark.conf.set(_REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 Every 50-byte string of a text is a suffix cut to 50 bytes, and two texts share it exactly if
 their suffixes agree that far. Suffixes are not sorted all at once. A cover of sample places is
-chosen by content: each 50-byte string picks the 16-byte string in it with the least hash, so
+chosen by content: each 50-byte string picks the 24-byte string in it with the least hash, so
 equal strings always pick the same place. The samples that more than one text holds are found
 first; only suffixes around these go on, in one bucket for each sample. A bucket is sorted and
 compared by itself, which bounds memory by the part of the corpus that a single sample repeats.
@@ -11,6 +11,7 @@ compared by itself, which bounds memory by the part of the corpus that a single
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from shabda.llm.common import id_bytes, stored
 
 LENGTH = 50
-SAMPLE = 16
+SAMPLE = 24
+BUCKETS = 2      # of samples, compared one after the other so that disks hold few suffixes at once
 PIECE = 1 << 20  # suffixes of a text handled at once
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
@@ -191,12 +193,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
     known = docs.filter("id is not null")
     repeated = stored(_repeated_samples(known), "repeated-samples")
-    parts = known.join(repeated, "id").mapInArrow(
-        _packed(_suffixes), "sample long, id long, print long, start long, part binary")
-    spans = (parts.repartition("sample").sortWithinPartitions("sample", "id")
-             .mapInArrow(_held_before, "id long, print long, `from` long, `to` long")
-             .distinct().groupBy("id", "print").agg(F.collect_list(F.struct("from", "to")).alias("spans")))
-    spans = stored(spans, "repeated-spans")
+    parts = []
+    for bucket in range(BUCKETS):
+        wanted = repeated.select("id", F.filter("samples", lambda s: F.pmod(s, F.lit(BUCKETS)) == bucket).alias("samples"))
+        suffixes = known.join(wanted.filter("size(samples) > 0"), "id").mapInArrow(
+            _packed(_suffixes), "sample long, id long, print long, start long, part binary")
+        parts.append(stored(suffixes.repartition("sample").sortWithinPartitions("sample", "id")
+                            .mapInArrow(_held_before, "id long, print long, `from` long, `to` long"), "repeated-spans"))
+    spans = (reduce(DataFrame.unionAll, parts).groupBy("id", "print")
+             .agg(F.collect_list(F.struct("from", "to")).alias("spans")))
     return (docs.join(spans, ["id", "print"], "left").select("id", "text", "spans")
             .mapInArrow(_trimmed, "id long, kept binary, n_removed long, n_spans long")
             .withColumnRenamed("id", id_col))
