@@ -14,15 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Upper bound on the size of a constant array; model arrays are bounded by the
-# vocabulary cap, and anything larger belongs in a join.
-MAX_LITERAL_LENGTH = 1_000_000
-
 
 def double_array(values: Sequence[float]) -> Column:
     """A constant array<double> holding exactly ``values``."""
-    if len(values) > MAX_LITERAL_LENGTH:
-        raise ValueError(f"constant array of {len(values)} values exceeds {MAX_LITERAL_LENGTH}")
     if not values:
         return F.array().cast("array<double>")
     text = ",".join(repr(float(v)) for v in values)

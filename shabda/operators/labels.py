@@ -1,6 +1,6 @@
 """Label dictionaries: number the distinct training labels in their own sort order.
 
-A class set is small and bounded (checked against ``MAX_CLASSES``), so the fitted
+A class set is small by definition, whatever the number of rows, so the fitted
 dictionary is held on the driver and applied row-locally as a constant map: encoding and
 decoding need neither a join nor a shuffle. A label missing from the dictionary, or an
 out-of-range code, fails the job through ``raise_error`` instead of producing NULLs.
@@ -14,9 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# A classification task with more distinct labels than this is rejected.
-MAX_CLASSES = 10_000
-
 
 def label_text(c: Column | str) -> Column:
     """A label as text: integers in decimal, strings unchanged."""
@@ -70,15 +67,12 @@ class LabelDictionary:
 def fit_labels(df: DataFrame, label_col: str = "label") -> LabelDictionary:
     """Fit the dictionary on the distinct labels of ``df`` (training rows only).
 
-    NULL labels and a class set larger than ``MAX_CLASSES`` are errors.
+    NULL labels are errors.
     """
     distinct = df.select(label_col).distinct()
-    rows = distinct.limit(MAX_CLASSES + 1).collect()
-    values = [r[0] for r in rows]
+    values = [r[0] for r in distinct.collect()]
     if any(v is None for v in values):
         raise ValueError(f"training labels in {label_col!r} contain NULL")
-    if len(values) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels in {label_col!r}")
     return LabelDictionary(tuple(sorted(values)))
 
 

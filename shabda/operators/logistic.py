@@ -1,15 +1,14 @@
-"""L2-regularised logistic regression on unigram TF-IDF, trained with MLlib.
+"""L2-regularised logistic regression on unigram TF-IDF, trained by distributed Newton steps.
 
 The objective is the summed log-loss plus half the squared L2 norm of the weights
 (C = 1, intercepts not penalised, no feature standardisation):
 
     minimise  sum_d logloss(d) + ||W||^2 / 2
 
-MLlib averages the loss over rows, so the same minimiser needs ``regParam = 1 / n``,
-``elasticNetParam = 0`` and ``standardization = False``. Two classes use the binomial
-family; more use softmax, whose intercepts MLlib centres to sum to zero. L-BFGS runs
-distributed: each iteration is one tree aggregation of gradients over the cached
-feature vectors.
+Newton's method with conjugate gradients works on this summed loss without scaling features.
+Each pass over the data computes one vector for each partition and adds them up as a tree, so
+the driver receives a single vector. Two classes use one weight vector, that of the second
+class; more use softmax, whose intercepts sum to zero.
 
 Features are built with built-in stages only - ``CountVectorizerModel`` from the fixed
 vocabulary, ``ElementwiseProduct`` with the IDF vector and ``Normalizer(p=2)`` - so the
@@ -18,31 +17,28 @@ whole model is a ``PipelineModel`` that saves, reloads and scores batch or strea
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import DenseMatrix, Vectors
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shabda.operators.features import LOGISTIC_BASIC_SPEC, FeatureSpec, Vocabulary
 from shabda.operators.labels import LabelDictionary, fit_labels, require_two_classes
+from shabda.operators.newton import newton_cg
 from shabda.operators.persist import read_meta, write_meta
 
-# Optimiser settings. MLlib's tolerance bounds the relative change of the averaged loss;
-# the minimiser is defined on the summed loss, n times larger, so the tolerance must be
-# tight for the summed gradient to vanish (about 1e-5 per weight at 1e-14 on 10,000
-# tweets). The cap is high enough that convergence, not the cap, ends the fit.
-MAX_ITER = 10_000
-TOLERANCE = 1e-14
-
-# Training rows per partition of the cached feature vectors during L-BFGS.
-ROWS_PER_PARTITION = 200_000
+# Largest gradient component of the summed loss at which a fit has converged.
+TOLERANCE = 1e-6
 
 _TERMS, _COUNTS, _TFIDF, _FEATURES = "_lr_terms", "_lr_counts", "_lr_tfidf", "_lr_features"
 _RAW, _PROB, _PRED = "_lr_raw", "_lr_probability", "_lr_prediction"
@@ -123,39 +119,105 @@ class LogisticTextModel:
                    PipelineModel.load(f"{path}/pipeline"), meta["n_docs"], meta["label_type"])
 
 
+@dataclass
+class _Block:
+    """The training rows of one partition: labels, and the features as (row, column, value)."""
+
+    label: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def read(cls, rows: Iterator) -> Iterator[_Block]:
+        rows = [(r[0], r[1].indices, r[1].values) for r in rows]
+        if rows:
+            sizes = [len(r[1]) for r in rows]
+            yield cls(np.array([r[0] for r in rows], np.int64), np.repeat(np.arange(len(rows)), sizes),
+                      np.concatenate([r[1] for r in rows]), np.concatenate([r[2] for r in rows]))
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """Linear score of every row (down) and class (across); the last column of x is the intercept."""
+        n = len(self.label)
+        return np.stack([np.bincount(self.row, w[self.column] * self.value, n) + w[-1] for w in x], axis=1)
+
+    def chances(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of every row and class, and each row's log-loss."""
+        scores = self.scores(x)
+        if len(x) == 1:
+            scores = np.concatenate([np.zeros_like(scores), scores], axis=1)
+        scores -= scores.max(axis=1, keepdims=True)
+        total = np.log(np.exp(scores).sum(axis=1))
+        return np.exp(scores - total[:, None])[:, -len(x):], total - scores[np.arange(len(scores)), self.label]
+
+    def spread(self, by_row: np.ndarray, size: int) -> np.ndarray:
+        """Derivatives by weight, from derivatives by score."""
+        return np.stack([np.append(np.bincount(self.column, d[self.row] * self.value, size - 1), d.sum())
+                         for d in by_row.T])
+
+    def slope(self, x: np.ndarray) -> np.ndarray:
+        """The loss, then its gradient."""
+        chance, loss = self.chances(x)
+        known = self.label[:, None] == np.arange(len(x)) + (len(x) == 1)
+        return np.append(loss.sum(), self.spread(chance - known, x.shape[1]))
+
+    def bend(self, x: np.ndarray, v: np.ndarray) -> np.ndarray:
+        """The Hessian times v."""
+        chance, _ = self.chances(x)
+        pull = chance * self.scores(v)
+        return self.spread(pull - chance * pull.sum(axis=1, keepdims=True), x.shape[1]).ravel()
+
+
+def minimise(blocks: RDD, classes: int, terms: int, c: float = 1.0) -> np.ndarray:
+    """Weights by class (one row if there are two) and term, the intercept last."""
+    shape = (1 if classes == 2 else classes, terms + 1)
+    penalty = np.append(np.full(terms, 1 / c), 0.0)
+
+    def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        x = flat.reshape(shape)
+        total = blocks.map(lambda b: b.slope(x)).treeReduce(np.add)
+        return total[0] + 0.5 * (penalty * x ** 2).sum(), total[1:] + (penalty * x).ravel()
+
+    def curvature(flat: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        x, v = flat.reshape(shape), direction.reshape(shape)
+        return blocks.map(lambda b: b.bend(x, v)).treeReduce(np.add) + (penalty * v).ravel()
+
+    return newton_cg(loss, curvature, np.zeros(shape).ravel(), TOLERANCE)[0].reshape(shape)
+
+
+def _classifier(spark: SparkSession, weights: np.ndarray, classes: int) -> LogisticRegressionModel:
+    """MLlib's model with given weights, which scores and saves like any other."""
+    matrix = DenseMatrix(len(weights), weights.shape[1] - 1, weights[:, :-1].ravel(), isTransposed=True)
+    java = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", f"logistic-{classes}",
+        _py2java(spark.sparkContext, matrix), _py2java(spark.sparkContext, Vectors.dense(weights[:, -1])),
+        classes, classes > 2)
+    model = LogisticRegressionModel(java)
+    model._resetUid(java.uid())
+    return (model.setFeaturesCol(_FEATURES).setPredictionCol(_PRED)
+            .setRawPredictionCol(_RAW).setProbabilityCol(_PROB))
+
+
 def fit_logistic(train: DataFrame, text_col: str, label_col: str = "label",
-                 spec: FeatureSpec = LOGISTIC_BASIC_SPEC, c: float = 1.0,
-                 max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> LogisticTextModel:
-    """Fit vocabulary, IDF and the classifier on training rows only."""
+                 spec: FeatureSpec = LOGISTIC_BASIC_SPEC, c: float = 1.0) -> LogisticTextModel:
+    """Fit vocabulary, IDF and the classifier on training rows only; fails without convergence."""
     labels = fit_labels(train, label_col)
     require_two_classes(labels, "logistic regression")
     label_type = "int" if isinstance(labels.labels[0], int) else "string"
-    docs = train.select(labels.encode(label_col).cast("double").alias("_lr_label"),
-                        spec.terms(text_col).alias(_TERMS))
+    docs = train.select(labels.encode(label_col).alias("_lr_label"), spec.terms(text_col).alias(_TERMS))
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = docs.count()
         vocab = Vocabulary.fit(docs, spec, _TERMS, n_docs=n)
         features = PipelineModel(stages=feature_stages(vocab))
-        train_features = features.transform(docs).select("_lr_label", _FEATURES)
-        # Every L-BFGS step is a job over all partitions; partitions beyond what the rows
-        # need only add per-step overhead, so the cached vectors are sized by row count.
-        wanted = max(1, math.ceil(n / ROWS_PER_PARTITION))
-        if train_features.rdd.getNumPartitions() > wanted:
-            train_features = train_features.coalesce(wanted)
-        train_features = train_features.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = features.transform(docs).select("_lr_label", _FEATURES).rdd.mapPartitions(_Block.read)
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lr = LogisticRegression(
-                featuresCol=_FEATURES, labelCol="_lr_label", predictionCol=_PRED,
-                rawPredictionCol=_RAW, probabilityCol=_PROB,
-                family="binomial" if labels.size == 2 else "multinomial",
-                regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                fitIntercept=True, maxIter=max_iter, tol=tol)
-            clf = lr.fit(train_features)
+            weights = minimise(blocks, labels.size, len(vocab.terms), c)
         finally:
-            train_features.unpersist()
+            blocks.unpersist()
     finally:
         docs.unpersist()
+    clf = _classifier(train.sparkSession, weights, labels.size)
     pipeline = PipelineModel(stages=feature_stages(vocab) + [clf])
     return LogisticTextModel(spec, vocab, labels, pipeline, int(n), label_type)
-

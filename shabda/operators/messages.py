@@ -23,9 +23,6 @@ from shabda.functions.text import page_trim, trim_whitespace
 EXIT_STOPS = ("exit",)
 EXIT_QUIT_STOPS = ("exit", "quit")
 
-# A rule table larger than this is rejected: rules are compiled into one expression.
-MAX_RULES = 1000
-
 
 def is_stop(text: Column | str, stops: tuple[str, ...]) -> Column:
     """True when the lower-cased, untrimmed text equals a stop word; NULL is never a stop."""
@@ -77,11 +74,11 @@ class ReplyRule:
 
 
 def load_rules(rules: DataFrame) -> list[ReplyRule]:
-    """Read the rule table; keyword rules in priority order, then the fallback rules."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} reply rules")
-    parsed = [ReplyRule(r.rule_id, r.priority, r.keyword, r.tag, r.reply) for r in rows]
+    """Read the rule table; keyword rules in priority order, then the fallback rules.
+
+    The rules are written by people and do not grow with the messages.
+    """
+    parsed = [ReplyRule(r.rule_id, r.priority, r.keyword, r.tag, r.reply) for r in rules.collect()]
     return sorted(parsed, key=lambda r: (r.keyword is None, r.priority, r.rule_id))
 
 
