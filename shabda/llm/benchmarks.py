@@ -23,7 +23,7 @@ from shabda.llm.common import id_bytes, stored
 
 BLOCK = 8        # windows start at every such word
 PASSAGE = 4      # blocks of a passage in the decomposition
-RANK = 96
+RANK = 56
 PIECE = 1 << 15  # words of a text handled at once
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _SENTENCE = re.compile(rb"(?<=[.?!:])\s+")
