@@ -22,7 +22,7 @@ from shabda.plans.cleaning_jobs import devanagari_sql
 from shabda.plans.feature_jobs import (NB_VOCABULARY_CTE, POST_WEIGHTS_CTE, nb_vocabulary_cte,
                                        ngrams_sql, tokens_sql)
 from shabda.plans.models import (EMOTION_LR, HATE_LR, HATE_NB, RECIPES, hate_lr_training,
-                                 load_model, train_model)
+                                 fit_model, load_model, train_model)
 from shabda.session import checkpoint_root
 from shabda.sources import tables as tb
 
@@ -54,8 +54,9 @@ def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hate_nb_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train (or load) the Naive Bayes hate model and report on the valid and test splits."""
-    return classification_report(nb_predict(spark, data_dir), "label", "prediction", ("split",))
+    """Train the Naive Bayes hate model and report on the valid and test splits."""
+    scored = score_posts(fit_model(spark, data_dir, HATE_NB), _held_out_posts(spark, data_dir))
+    return classification_report(scored, "label", "prediction", ("split",))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class log priors and per-term log probabilities of the fitted model."""
-    return load_model(spark, data_dir, HATE_NB).theta_frame(spark)
+    return fit_model(spark, data_dir, HATE_NB).theta_frame(spark)
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -95,7 +96,7 @@ def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality with and without the augmentation rows in training."""
     held = _held_out_posts(spark, data_dir)
-    with_aug = load_model(spark, data_dir, HATE_NB)
+    with_aug = fit_model(spark, data_dir, HATE_NB)
     without = fit_naive_bayes(hate_lr_training(spark, data_dir), "text", "label",
                               RECIPES[HATE_NB].spec)
     frames = []

@@ -16,7 +16,7 @@ from shabda.operators.logistic import LogisticTextModel
 from shabda.operators.metrics import classification_report, confusion_counts, share_within
 from shabda.plans.hate_nb_jobs import HOF, score_tweets_nb
 from shabda.plans.models import (EMOTION_LR, EMOTION_LR_NORMALIZED, HATE_LR, HATE_LR_NORMALIZED,
-                                 HATE_NB, load_model, load_models)
+                                 HATE_NB, fit_model, load_model, load_models)
 from shabda.session import fresh_work_path
 from shabda.sources import tables as tb
 
@@ -29,42 +29,42 @@ def _report(model: LogisticTextModel, rows: DataFrame, text_col: str, label_col:
 
 def hate_lr_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic hate model (basic cleaning) evaluated on the valid split."""
-    model = load_model(spark, data_dir, HATE_LR)
+    model = fit_model(spark, data_dir, HATE_LR)
     valid = tb.hate_posts(spark, data_dir).filter(F.col("split") == "valid")
     return _report(model, valid, "text", "label")
 
 
 def hate_lr_normalized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic hate model with Marathi-normalising cleaning, on the valid split."""
-    model = load_model(spark, data_dir, HATE_LR_NORMALIZED)
+    model = fit_model(spark, data_dir, HATE_LR_NORMALIZED)
     valid = tb.hate_posts(spark, data_dir).filter(F.col("split") == "valid")
     return _report(model, valid, "text", "label")
 
 
 def emotion_lr_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax emotion model (basic cleaning) evaluated on the validation split."""
-    model = load_model(spark, data_dir, EMOTION_LR)
+    model = fit_model(spark, data_dir, EMOTION_LR)
     valid = tb.emotion_tweets(spark, data_dir).filter(F.col("split") == "validation")
     return _report(model, valid, "tweet", "label")
 
 
 def emotion_lr_normalized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax emotion model with Marathi-normalising cleaning, on the validation split."""
-    model = load_model(spark, data_dir, EMOTION_LR_NORMALIZED)
+    model = fit_model(spark, data_dir, EMOTION_LR_NORMALIZED)
     valid = tb.emotion_tweets(spark, data_dir).filter(F.col("split") == "validation")
     return _report(model, valid, "tweet", "label")
 
 
 def lr_fit_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the binary hate model per vocabulary term, plus its intercept."""
-    model = load_model(spark, data_dir, HATE_LR)
+    model = fit_model(spark, data_dir, HATE_LR)
     rows = [(term, coef) for _label, term, coef in model.coefficient_rows()]
     return spark.createDataFrame(rows, "term string, coef double")
 
 
 def lr_fit_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the softmax emotion model per (class, term), plus centred intercepts."""
-    model = load_model(spark, data_dir, EMOTION_LR)
+    model = fit_model(spark, data_dir, EMOTION_LR)
     return spark.createDataFrame(model.coefficient_rows(), "label string, term string, coef double")
 
 
