@@ -46,8 +46,8 @@ def neighbour_graph(sample: np.ndarray) -> np.ndarray:
     """The nearest other rows of each row, in blocks."""
     degree = min(GRAPH_DEGREE, len(sample) - 1)
     found = []
-    for at in range(0, len(sample), 1024):
-        near = sample[at:at + 1024] @ sample.T
+    for at in range(0, len(sample), 128):
+        near = sample[at:at + 128] @ sample.T
         near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
         found.append(np.argpartition(-near, degree - 1, axis=1)[:, :degree])
     return np.concatenate(found)
