@@ -32,8 +32,9 @@ def token_buckets(text: bytes) -> list[int]:
     """Sorted hash buckets of the distinct words and symbol runs of a text, of their beginnings
     and of its shape.
 
-    Beginnings catch inflected and compound forms that no rated text holds. The shape is its length, the share of distinct tokens, and the shares of symbol runs and of
-    tokens that repeat the one before, each as one of a few steps.
+    Beginnings catch inflected and compound forms that no rated text holds. The shape is its
+    length, the share of distinct tokens, and the shares of symbol runs and of tokens that repeat
+    the one before, each as one of a few steps.
     """
     found = _TOKEN.findall(text.lower())
     n, distinct = len(found), set(found)
