@@ -51,30 +51,3 @@ def word_ngrams(tokens: Column | str, min_n: int = 1, max_n: int = 3) -> Column:
             grams = F.zip_with(grams, F.slice(t, offset + 1, length), _join_pair)
         parts.append(grams)
     return F.concat(*parts) if len(parts) > 1 else parts[0]
-
-
-def term_frequencies(terms: Column | str) -> Column:
-    """Distinct terms of one document with their counts: array<struct<term, tf>>.
-
-    Sorts the terms and run-length encodes the sorted array, which is O(k log k) per
-    document and needs no shuffle, so the corpus-wide statistics can be combined with
-    a single partial aggregation per term.
-    """
-    t = _col(terms)
-    s = F.array_sort(t)
-    k = F.size(s)
-    prev = F.concat(F.array(F.lit(None).cast("string")),
-                    F.slice(s, 1, F.greatest(k - 1, F.lit(0))))
-    starts = F.zip_with(s, prev, lambda a, b: b.isNull() | (a != b))
-    positions = F.transform(s, lambda _x, i: i)
-    start_pos = F.filter(F.zip_with(starts, positions, lambda st, i: F.when(st, i)),
-                         lambda x: x.isNotNull())
-    run_terms = F.filter(F.zip_with(s, starts, lambda term, st: F.when(st, term)),
-                         lambda x: x.isNotNull())
-    next_pos = F.concat(F.slice(start_pos, 2, F.greatest(F.size(start_pos) - 1, F.lit(0))),
-                        F.array(k))
-    counts = F.zip_with(next_pos, start_pos, lambda a, b: a - b)
-    runs = F.zip_with(run_terms, counts,
-                      lambda term, tf: F.struct(term.alias("term"), tf.alias("tf")))
-    return F.when(k > 0, runs).otherwise(
-        F.array().cast("array<struct<term:string,tf:int>>"))

@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     # Naive Bayes
     "train_and_save_models": hate_nb_jobs.train_and_save_models,
     "hate_nb_train_report": hate_nb_jobs.hate_nb_train_report,
+    "nb_normalized_report": hate_nb_jobs.nb_normalized_report,
     "nb_fit": hate_nb_jobs.nb_fit,
     "nb_predict": hate_nb_jobs.nb_predict,
     "class_report": hate_nb_jobs.class_report,
@@ -59,6 +60,7 @@ JOBS: dict[str, Job] = {
     "augmentation_ablation": hate_nb_jobs.augmentation_ablation,
     "score_sentences": hate_nb_jobs.score_sentences,
     "author_hate_share": hate_nb_jobs.author_hate_share,
+    "author_burst_report": hate_nb_jobs.author_burst_report,
     # Logistic regression
     "hate_lr_train_report": logistic_jobs.hate_lr_train_report,
     "hate_lr_normalized_report": logistic_jobs.hate_lr_normalized_report,
@@ -83,10 +85,12 @@ JOBS: dict[str, Job] = {
     "chat_bot_replies": chat_jobs.chat_bot_replies,
     "chat_bot_replies_normalized": chat_jobs.chat_bot_replies_normalized,
     "session_emotion_summary": chat_jobs.session_emotion_summary,
+    "session_emotion_trajectory": chat_jobs.session_emotion_trajectory,
     # Checks and sketches
     "corpus_profile": corpus_jobs.corpus_profile,
     "split_leakage": corpus_jobs.split_leakage,
     "conflicting_labels": corpus_jobs.conflicting_labels,
+    "label_noise_audit": corpus_jobs.label_noise_audit,
     "late_arrival_report": feed_jobs.late_arrival_report,
     "approx_distinct_terms": feed_jobs.approx_distinct_terms,
     "approx_frequent_terms": feed_jobs.approx_frequent_terms,

@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from shabda.functions.literals import double_array
 from shabda.functions.text import clean
-from shabda.functions.tokens import term_frequencies, tokenize, word_ngrams
+from shabda.functions.tokens import tokenize, word_ngrams
 
 
 @dataclass(frozen=True)
@@ -65,19 +65,17 @@ LOGISTIC_BASIC_SPEC = FeatureSpec("basic", ngram_max=1, max_features=5000, min_d
 LOGISTIC_NORMALIZED_SPEC = FeatureSpec("normalized", ngram_max=1, max_features=5000, min_df=1)
 
 
-def exploded_term_frequencies(docs: DataFrame, terms_col: str = "terms",
-                              keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (document, distinct term): the kept columns, term and tf."""
-    runs = docs.select(*keep, F.explode(term_frequencies(terms_col)).alias("_run"))
-    return runs.select(*keep, F.col("_run.term").alias("term"),
-                       F.col("_run.tf").cast("bigint").alias("tf"))
-
-
 def term_stats(docs: DataFrame, terms_col: str = "terms", min_df: int = 1) -> DataFrame:
-    """(term, df, cf) over all documents, keeping terms in at least ``min_df`` of them."""
-    return (exploded_term_frequencies(docs, terms_col)
-            .groupBy("term")
-            .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
+    """(term, df, cf) over all documents, keeping terms in at least ``min_df`` of them.
+
+    Each document gives its terms once for ``cf`` and its distinct terms once for ``df``; one
+    partial aggregation adds both up, so a very common term costs a row for each map task.
+    """
+    every = F.transform(terms_col, lambda t: F.struct(t.alias("term"), F.lit(0).alias("doc")))
+    distinct = F.transform(F.array_distinct(terms_col), lambda t: F.struct(t.alias("term"), F.lit(1).alias("doc")))
+    return (docs.select(F.explode(F.concat(every, distinct)).alias("_t"))
+            .groupBy(F.col("_t.term").alias("term"))
+            .agg(F.sum("_t.doc").alias("df"), F.sum(1 - F.col("_t.doc")).alias("cf"))
             .filter(F.col("df") >= min_df))
 
 

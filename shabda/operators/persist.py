@@ -28,25 +28,27 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one left by an earlier run)."""
+    """Create an empty marker file."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the paths, their sizes and modification times."""
+    """A short digest of all files below the paths: names, sizes and modification times."""
     h = hashlib.sha1()
     for p in paths:
         fs, hpath = _fs_and_path(spark, p)
         h.update(str(fs.makeQualified(hpath).toString()).encode())
-        if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            h.update(f"{summary.getLength()}:{status.getModificationTime()}".encode())
+        found, files = [], fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files and files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]

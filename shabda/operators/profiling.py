@@ -67,6 +67,25 @@ def split_leakage(held_out: DataFrame, train: DataFrame) -> DataFrame:
         "post_id", "split", "label", "n_train", "train_labels")
 
 
+def label_noise(posts: DataFrame, train: DataFrame) -> DataFrame:
+    """Posts whose label differs from that of more than half of the other copies of their text.
+
+    ``posts`` has (post_id, label, clean_text) and is part of ``train`` (clean_text, label), so
+    each post is taken out of its text's counts. Two copies with different labels are both
+    listed. Counts are first summed per text and label, however often a text occurs.
+    """
+    usable = F.col("clean_text").isNotNull() & (F.col("clean_text") != "")
+    per_text = (train.filter(usable).groupBy("clean_text", "label").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("clean_text").agg((F.sum("n") - 1).alias("n_copies"),
+                                           F.collect_list(F.struct("label", "n")).alias("_labels"))
+                .filter(F.size("_labels") > 1))
+    joined = posts.filter(usable).join(per_text, "clean_text").withColumn("_major", F.filter(
+        "_labels", lambda x: (x["label"] != F.col("label")) & (2 * x["n"] > F.col("n_copies"))))
+    return joined.filter(F.size("_major") > 0).select(
+        "post_id", "label", "clean_text", F.col("_major")[0]["label"].alias("majority_label"),
+        "n_copies", F.col("_major")[0]["n"].alias("n_majority"))
+
+
 def conflicting_labels(train: DataFrame, positive: str = "HOF", negative: str = "NOT") -> DataFrame:
     """Cleaned training texts that carry both labels, with their counts per label."""
     usable = F.col("clean_text").isNotNull() & (F.col("clean_text") != "")

@@ -15,6 +15,7 @@ from shabda.operators import messages as msg
 from shabda.plans.cleaning_jobs import trim_sql
 from shabda.plans.logistic_jobs import score_with_both
 from shabda.plans.models import EMOTION_LR, EMOTION_LR_NORMALIZED, HATE_LR, HATE_LR_NORMALIZED, load_models
+from shabda.session import checkpoint_root
 from shabda.sources import tables as tb
 
 
@@ -105,6 +106,28 @@ def session_emotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("emotion", "seq").alias("last_emotion"))
 
 
+def session_emotion_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the emotions of the messages before 'exit' in order, and how it ends.
+
+    A session ends badly if its last message is negative or hateful; ``share_ends_badly`` is
+    the share of such sessions, repeated in every row. Sessions without kept messages count.
+    """
+    checkpoint_root(spark)
+    steps = F.array_sort(F.collect_list(F.struct("seq", "emotion", "hate")))
+    paths = chat_bot_replies(spark, data_dir).groupBy("session_id").agg(steps.alias("steps"))
+    sessions = tb.chat_messages(spark, data_dir).select("session_id").distinct().join(paths, "session_id", "left")
+    steps = F.coalesce("steps", F.array().cast("array<struct<seq:int,emotion:string,hate:string>>"))
+    last = F.try_element_at("steps", F.lit(-1))
+    rows = sessions.withColumn("steps", steps).select(
+        "session_id", F.size("steps").cast("bigint").alias("n_kept"),
+        F.transform("steps", lambda s: s["emotion"]).alias("emotions"),
+        last["emotion"].alias("last_emotion"), last["hate"].alias("last_hate"))
+    badly = (F.col("last_emotion") == "-1") | (F.col("last_hate") == "HOF")
+    rows = rows.withColumn("ends_badly", F.coalesce(badly, F.lit(False))).checkpoint()
+    share = rows.agg(F.avg(F.col("ends_badly").cast("int"))).first()[0]
+    return rows.withColumn("share_ends_badly", F.lit(share).cast("double"))
+
+
 def chat_bot_replies_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second bot: stop at 'exit' or 'quit', Marathi-normalising cleaning."""
     return _bot_replies(spark, data_dir, msg.EXIT_QUIT_STOPS, EMOTION_LR_NORMALIZED,

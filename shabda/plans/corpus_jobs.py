@@ -95,6 +95,13 @@ def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.conflicting_labels(_cleaned_training(spark, data_dir))
 
 
+def label_noise_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training posts whose label disagrees with most other copies of their cleaned text."""
+    posts = tb.hate_posts(spark, data_dir).filter(F.col("split") == "train").select(
+        "post_id", "label", clean_devanagari("text").alias("clean_text"))
+    return profiling.label_noise(posts, _cleaned_training(spark, data_dir))
+
+
 # Reference SQL (DuckDB, one view per table) for the corpus jobs.
 CORPUS_LAYOUT_UNION_SQL = """
 SELECT 'hate' AS corpus, post_id AS doc_id, split, text, label FROM hate_posts
@@ -143,6 +150,15 @@ held AS (
     SELECT post_id, split, label, {devanagari_sql('text')} AS clean_text
     FROM hate_posts WHERE split IN ('valid', 'test'))
 SELECT h.post_id, h.split, h.label, p.n_train, p.train_labels FROM held h JOIN per_text p USING (clean_text)"""
+LABEL_NOISE_AUDIT_SQL = f"""WITH {_TRAIN_TEXTS_CTE},
+posts AS (SELECT post_id, label, {devanagari_sql('text')} AS clean_text FROM hate_posts WHERE split = 'train'),
+counted AS (
+    SELECT p.post_id, p.label, p.clean_text, o.label AS majority_label,
+           (SELECT count(*) FROM train_texts a WHERE a.clean_text = p.clean_text) - 1 AS n_copies,
+           count(*) AS n_majority
+    FROM posts p JOIN train_texts o ON o.clean_text = p.clean_text AND o.label <> p.label
+    WHERE p.clean_text <> '' GROUP BY ALL)
+SELECT * FROM counted WHERE n_majority > n_copies / 2"""
 CORPUS_PROFILE_SQL = f"""WITH corpus AS (
     SELECT 'hate' AS corpus, split, label, text FROM hate_posts
     UNION ALL SELECT 'augment', 'train', label, text FROM hate_augment

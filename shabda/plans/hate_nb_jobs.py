@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def hate_nb_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(scored, "label", "prediction", ("split",))
 
 
+def nb_normalized_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Naive Bayes training report with the normalising cleaning profile instead."""
+    spec = replace(RECIPES[HATE_NB].spec, profile="normalized")
+    model = fit_naive_bayes(RECIPES[HATE_NB].training(spark, data_dir), "text", "label", spec)
+    scored = score_posts(model, _held_out_posts(spark, data_dir))
+    return classification_report(scored, "label", "prediction", ("split",))
+
+
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and class: precision, recall, F1, support and predicted count."""
     report = class_report_op(nb_predict(spark, data_dir), "label", "prediction", ("split",))
@@ -143,11 +152,7 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> Da
     values = df.select(value_col).distinct()
     ranks = values.withColumn(rank_col, F.row_number().over(Window.orderBy(F.desc(value_col)))
                               .cast("int"))
-    # k distinct non-negative counts need at least k(k-1)/2 counted items, so the ranks
-    # table has at most sqrt(2 N) + 1 rows for N items in total: small enough to
-    # broadcast, which also keeps the most common value (usually 0) from forming one
-    # oversized join partition.
-    return df.join(F.broadcast(ranks), value_col)
+    return df.join(ranks, value_col)
 
 
 def author_hate_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +163,7 @@ def author_hate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     author absorbs even an account holding a large share of all tweets.
     """
     model = load_model(spark, data_dir, HATE_NB)
-    tweets = tb.spread(tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "tweet"))
+    tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "author_id", "tweet")
     scored = tb.distinct_tweets(score_tweets_nb(model, tweets).select("tweet_id", "author_id", "label"))
     per_author = scored.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("n_tweets"),
@@ -168,6 +173,27 @@ def author_hate_share(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("n_hof") / F.col("n_tweets")).alias("hof_share"), "rank")
 
 
+def hateful_bursts(labelled: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Hours in which an account posts over ``factor`` times its median of hateful tweets.
+
+    ``labelled`` has (author_id, posted_at, label), one row per tweet. The median is taken over
+    the account's hours with hateful tweets. An account has one row per such hour by then, so
+    even the busiest stays small.
+    """
+    hours = (labelled.filter(F.col("label") == HOF)
+             .groupBy("author_id", F.window("posted_at", "1 hour").start.alias("hour_start"))
+             .agg(F.count(F.lit(1)).alias("n_hof")))
+    usual = F.median("n_hof").over(Window.partitionBy("author_id"))
+    return hours.withColumn("median_hof", usual).filter(F.col("n_hof") > factor * F.col("median_hof"))
+
+
+def author_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that post far more hateful tweets within an hour than is usual for them."""
+    model = load_model(spark, data_dir, HATE_NB)
+    scored = score_tweets_nb(model, tb.account_tweets(spark, data_dir))
+    return hateful_bursts(tb.distinct_tweets(scored.select("tweet_id", "author_id", "posted_at", "label")))
+
+
 def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three production models once, save them, and describe each.
 

@@ -154,8 +154,8 @@ def _scored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     copies and score identically, and the shuffle then carries no tweet text.
     """
     emotion, hate = load_models(spark, data_dir, (EMOTION_LR, HATE_LR))
-    tweets = tb.spread(tb.raw_tweets(spark, data_dir).select(
-        "tweet_id", "author_id", "posted_at", "split", "tweet"))
+    tweets = tb.raw_tweets(spark, data_dir).select(
+        "tweet_id", "author_id", "posted_at", "split", "tweet")
     scored = score_with_both(emotion, hate, tweets, "tweet").drop("tweet")
     return tb.distinct_tweets(scored)
 
@@ -172,7 +172,7 @@ def score_tweets_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def hate_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the Naive Bayes and logistic hate models agree, per source file."""
     nb, hate = load_models(spark, data_dir, (HATE_NB, HATE_LR))
-    tweets = tb.spread(tb.raw_tweets(spark, data_dir).select("tweet_id", "split", "tweet"))
+    tweets = tb.raw_tweets(spark, data_dir).select("tweet_id", "split", "tweet")
     scored = score_tweets_nb(nb, tweets).withColumnRenamed("label", "nb")
     scored = hate.transform(scored, "tweet", "hate_").withColumnRenamed("hate_label", "lr")
     distinct = tb.distinct_tweets(scored.select("tweet_id", "split", "nb", "lr"))

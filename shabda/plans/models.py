@@ -1,14 +1,16 @@
 """The production models, their training sets, and a store that trains each model once.
 
 Models live below ``<spark.checkpoint.dir>/models/<fingerprint>/<name>``, where the
-fingerprint covers the training tables (path, size, modification time) and the model
-format. A scoring job loads the saved model; only when none exists for the current
-inputs is it trained and saved first. A marker file is written after a model is
-complete, so a half-written model is never loaded.
+fingerprint covers every file of the training tables (path, size, modification time) and
+the model format. Each training run writes a folder of its own there and a marker file
+last, so a job never loads a model that is still being written. A scoring job loads the
+newest complete model; only when none exists for the current inputs is one trained first.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ from shabda.operators.features import (LOGISTIC_BASIC_SPEC, LOGISTIC_NORMALIZED_
                                        NAIVE_BAYES_SPEC, FeatureSpec)
 from shabda.operators.logistic import LogisticTextModel, fit_logistic
 from shabda.operators.naive_bayes import NaiveBayesTextModel, fit_naive_bayes
-from shabda.operators.persist import exists, fingerprint, touch
+from shabda.operators.persist import fingerprint, matching, touch
 from shabda.session import work_path
 from shabda.sources import tables as tb
 from shabda.sources.corpus import augment_union_all
@@ -93,6 +95,12 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_path(spark, "models", f"{MODEL_FORMAT}-{key}", name)
 
 
+def saved_model(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Folder of the newest complete model for these inputs."""
+    found = matching(spark, f"{model_path(spark, data_dir, name)}/*/{COMPLETE_MARKER}")
+    return found[-1].rsplit("/", 1)[0] if found else None
+
+
 def fit_model(spark: SparkSession, data_dir: str, name: str):
     """Train a model from the tables, whatever is saved, and leave the store as it is."""
     return RECIPES[name].fit(spark, data_dir)
@@ -103,8 +111,9 @@ def train_model(spark: SparkSession, data_dir: str, name: str):
     recipe = RECIPES[name]
     model = recipe.fit(spark, data_dir)
     path = model_path(spark, data_dir, name)
-    model.save(spark, path)
-    touch(spark, f"{path}/{COMPLETE_MARKER}")
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.save(spark, version)
+    touch(spark, f"{version}/{COMPLETE_MARKER}")
     _LOADED[path] = model
     return model
 
@@ -114,11 +123,12 @@ def load_model(spark: SparkSession, data_dir: str, name: str, train_if_missing:
     path = model_path(spark, data_dir, name)
     if path in _LOADED:
         return _LOADED[path]
-    if not exists(spark, f"{path}/{COMPLETE_MARKER}"):
+    version = saved_model(spark, data_dir, name)
+    if version is None:
         if not train_if_missing:
             raise FileNotFoundError(f"no saved model {name!r} at {path}")
-        train_model(spark, data_dir, name)
-    model = RECIPES[name].load(spark, path)
+        return train_model(spark, data_dir, name)
+    model = RECIPES[name].load(spark, version)
     _LOADED[path] = model
     return model
 
@@ -131,7 +141,7 @@ def load_models(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> l
     """
     missing = [n for n in names
                if model_path(spark, data_dir, n) not in _LOADED
-               and not exists(spark, f"{model_path(spark, data_dir, n)}/{COMPLETE_MARKER}")]
+               and saved_model(spark, data_dir, n) is None]
     if len(missing) > 1:
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
             list(pool.map(lambda n: train_model(spark, data_dir, n), missing))

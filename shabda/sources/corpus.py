@@ -105,14 +105,12 @@ def read_labelled_csv(spark: SparkSession, path: str, schema: T.StructType | str
     return df.select(*out)
 
 
-def write_labelled_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:
+def write_labelled_csv(df: DataFrame, path: str) -> None:
     """Write a table as UTF-8 CSV with a header, '"' quoting and doubled inner quotes.
 
     NULL is written as an empty field and an empty string as '""', so a reader can tell
     them apart.
     """
-    if num_files:
-        df = df.repartition(num_files)
     (df.write.mode("overwrite")
        .option("header", True)
        .option("encoding", "UTF-8")

@@ -16,6 +16,7 @@ HATE_POSTS = "hate_posts"
 HATE_AUGMENT = "hate_augment"
 EMOTION_TWEETS = "emotion_tweets"
 RAW_TWEETS = "raw_tweets"
+ACCOUNT_TWEETS = "account_tweets"
 CHAT_MESSAGES = "chat_messages"
 REPLY_RULES = "reply_rules"
 
@@ -29,23 +30,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    Parquet splits at row-group boundaries, so a small table written as one row group is
-    read by a single task, and the row-local text work (cleaning, n-grams, scoring) would
-    run on one core. Such inputs are small, so the round-robin shuffle is cheap; an input
-    that already has enough splits is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table of the data folder, spread over the cores if it has few splits."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Scan one table of the data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def hate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +51,10 @@ def raw_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_TWEETS)
 
 
+def account_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, ACCOUNT_TWEETS)
+
+
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CHAT_MESSAGES)
 

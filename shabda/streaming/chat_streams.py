@@ -1,21 +1,14 @@
 """Streaming jobs over the chat feed: page replies, bot scoring and the stop-word cut.
 
 Resent copies are dropped by (session_id, seq) in the state store. Replies and scores are
-row-local. Cutting a session at its first 'exit' needs per-session state: messages may
-arrive out of ``seq`` order, so each session keeps the next ``seq`` it expects and any
-messages that arrived early; a message is emitted once every earlier message of its
-session has been seen and none was a stop. After a stop only a flag is kept. The state
-per session is bounded by how far its messages arrive out of order.
+row-local. A stop may arrive after later messages of its session, so what it cuts off is only
+known when the table is read: the stream stores each message once, and the reader leaves out
+what follows a session's first stop. Gaps in ``seq`` and late messages need no special care.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shabda.operators import messages as msg
 from shabda.plans.chat_jobs import page_replies
@@ -25,9 +18,6 @@ from shabda.session import fresh_work_path
 from shabda.sources import tables as tb
 from shabda.streaming.feeds import deduplicate, parquet_stream, run_to_files, wait
 
-CUT_OUTPUT_SCHEMA = "session_id bigint, seq int, sent_at timestamp, text string"
-CUT_STATE_SCHEMA = "next_seq int, stopped boolean, pending string"
-
 
 def run_page_replies(spark: SparkSession, rules: list[msg.ReplyRule], source: str, output: str,
                      checkpoint: str, max_files_per_trigger: int | None = None) -> None:
@@ -47,46 +37,16 @@ def run_message_scoring(spark: SparkSession, emotion, hate, source: str, output:
                       output, checkpoint))
 
 
-def _cut_sessions(stops: tuple[str, ...]):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (session_id,) = key
-        if state.exists:
-            next_seq, stopped, pending_json = state.get
-            pending = {int(k): v for k, v in json.loads(pending_json or "{}").items()}
-        else:
-            next_seq, stopped, pending = 1, False, {}
-        if not stopped:
-            for pdf in batches:
-                for seq, sent_at, text in zip(pdf["seq"], pdf["sent_at"], pdf["text"]):
-                    seq = int(seq)
-                    if seq >= next_seq and seq not in pending:
-                        pending[seq] = [pd.Timestamp(sent_at).value, None if pd.isna(text) else text]
-        out = []
-        while not stopped and next_seq in pending:
-            sent_ns, text = pending.pop(next_seq)
-            if text is not None and text.lower() in stops:
-                stopped, pending = True, {}
-                break
-            out.append((session_id, next_seq, pd.Timestamp(sent_ns), text))
-            next_seq += 1
-        state.update((next_seq, stopped, json.dumps(pending) if pending else None))
-        if out:
-            yield pd.DataFrame(out, columns=["session_id", "seq", "sent_at", "text"])
-
-    return step
-
-
-def cut_stream(messages: DataFrame, stops: tuple[str, ...] = msg.EXIT_STOPS) -> DataFrame:
-    """Emit each session's messages before its first stop, in seq order, as they complete."""
-    return messages.groupBy("session_id").applyInPandasWithState(
-        _cut_sessions(stops), CUT_OUTPUT_SCHEMA, CUT_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def run_cut_at_exit(spark: SparkSession, source: str, output: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
+def run_message_store(spark: SparkSession, source: str, output: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> None:
+    """Every message of the feed once, as a table that ``stored_until_exit`` reads."""
     stream = parquet_stream(spark, source, tb.CHAT_MESSAGES_SCHEMA, max_files_per_trigger)
-    wait(run_to_files(cut_stream(stream), output, checkpoint))
+    wait(run_to_files(deduplicate(stream, ["session_id", "seq"]), output, checkpoint))
+
+
+def stored_until_exit(spark: SparkSession, output: str) -> DataFrame:
+    """The stored messages before each session's first 'exit', as far as the feed has come."""
+    return msg.cut_at_stop(spark.read.parquet(output), msg.EXIT_STOPS)
 
 
 def chat_page_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +70,6 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_stream_cut_at_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's messages before its first 'exit', from the feed as a stream."""
     run = fresh_work_path(spark, "chat_stream_cut_at_exit")
-    run_cut_at_exit(spark, tb.table_path(data_dir, tb.CHAT_MESSAGES), f"{run}/table",
-                    f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/table")
+    run_message_store(spark, tb.table_path(data_dir, tb.CHAT_MESSAGES), f"{run}/table",
+                      f"{run}/checkpoint")
+    return stored_until_exit(spark, f"{run}/table")

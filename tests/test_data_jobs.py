@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from shabda.functions.text import clean_basic
 from shabda.functions.tokens import tokenize
 from shabda.plans import chat_jobs, cleaning_jobs, feed_jobs, hate_nb_jobs, logistic_jobs
-from shabda.plans.models import EMOTION_LR, HATE_LR, HATE_NB, load_model, model_path
+from shabda.plans.models import EMOTION_LR, HATE_LR, HATE_NB, fit_model, load_model, saved_model, train_model
+from shabda.operators import profiling
 from shabda.operators.logistic import LogisticTextModel
 from shabda.operators.naive_bayes import NaiveBayesTextModel
+from shabda.operators.persist import fingerprint
 from shabda.sources import tables as tb
 
 
@@ -36,12 +38,12 @@ def test_train_and_save_models_describes_and_reloads(spark, small):
     assert rows["hate_nb"].n_docs == train + tb.hate_augment(spark, small).count()
     assert rows["hate_lr"].n_docs == train and posts > train
     nb = load_model(spark, small, HATE_NB)
-    reloaded = NaiveBayesTextModel.load(spark, model_path(spark, small, HATE_NB))
+    reloaded = NaiveBayesTextModel.load(spark, saved_model(spark, small, HATE_NB))
     tweets = tb.distinct_tweets(tb.raw_tweets(spark, small).select("tweet_id", "tweet"))
     a = nb.transform(tweets, "tweet").select("tweet_id", "nb_scores").orderBy("tweet_id").collect()
     b = reloaded.transform(tweets, "tweet").select("tweet_id", "nb_scores").orderBy("tweet_id").collect()
     assert a == b
-    lr = LogisticTextModel.load(spark, model_path(spark, small, EMOTION_LR))
+    lr = LogisticTextModel.load(spark, saved_model(spark, small, EMOTION_LR))
     assert lr.labels.labels == (-1, 0, 1)
 
 
@@ -244,3 +246,82 @@ def test_tweets_clean_load_writes_partitions_by_split(spark, small):
     files = df.inputFiles()
     assert files and all(("/split=extra/" in f) or ("/split=valid/" in f) for f in files)
     assert df.count() == tb.distinct_tweets(tb.raw_tweets(spark, small)).count()
+
+
+def test_retraining_publishes_a_new_model_last(spark, small, monkeypatch):
+    train_model(spark, small, HATE_NB)
+    before = saved_model(spark, small, HATE_NB)
+    fit_model(spark, small, HATE_NB)
+    assert saved_model(spark, small, HATE_NB) == before
+
+    def broken(self, *args):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(NaiveBayesTextModel, "save", broken)
+        with pytest.raises(OSError):
+            train_model(spark, small, HATE_NB)
+    assert saved_model(spark, small, HATE_NB) == before
+    train_model(spark, small, HATE_NB)
+    assert saved_model(spark, small, HATE_NB) > before
+
+
+def test_a_changed_file_changes_the_fingerprint(spark, scratch):
+    os.makedirs(f"{scratch}/t/part=1")
+    for text in ("aa", "bb"):
+        with open(f"{scratch}/t/part=1/f", "w") as f:
+            f.write(text)
+        os.utime(f"{scratch}/t/part=1/f", (1, 1 if text == "aa" else 9))
+        if text == "aa":
+            first = fingerprint(spark, [f"{scratch}/t"])
+            assert fingerprint(spark, [f"{scratch}/t"]) == first
+    assert fingerprint(spark, [f"{scratch}/t"]) != first
+
+
+def test_hateful_bursts(spark):
+    counts = {(1, 0): 2, (1, 3): 2, (1, 5): 7, (1, 9): 6, (2, 0): 50, (3, 0): 1, (3, 1): 1, (3, 2): 4, (3, 7): 3}
+    rows = [(a, f"2026-02-01 {h:02d}:{i % 60:02d}:00", "HOF") for (a, h), n in counts.items() for i in range(n)]
+    rows += [(3, f"2026-02-01 05:{i:02d}:00", "NOT") for i in range(30)]
+    df = spark.createDataFrame(rows, "author_id long, posted_at string, label string")
+    found = hate_nb_jobs.hateful_bursts(df.withColumn("posted_at", F.to_timestamp("posted_at"))).collect()
+    assert found == []
+    more = df.union(df.filter("author_id = 3 and hour(posted_at) = 2").withColumn("author_id", F.lit(3).cast("long")))
+    found = hate_nb_jobs.hateful_bursts(more.withColumn("posted_at", F.to_timestamp("posted_at"))).collect()
+    assert [(r.author_id, r.hour_start.hour, r.n_hof, r.median_hof) for r in found] == [(3, 2, 8, 2.0)]
+
+
+def test_burst_report_reads_every_account(spark, small):
+    for r in hate_nb_jobs.author_burst_report(spark, small).collect():
+        assert r.n_hof > 3 * r.median_hof >= 3
+
+
+def test_normalized_report_has_the_same_support(spark, small):
+    reports = [{(r.split, r.label): r.support for r in job(spark, small).collect()}
+               for job in (hate_nb_jobs.nb_normalized_report, hate_nb_jobs.hate_nb_train_report)]
+    assert ("test", "accuracy") in reports[0]
+    assert all(reports[0][k] == reports[1][k] for k in reports[0].keys() & reports[1].keys())
+
+
+def test_session_trajectories_follow_the_replies(spark, small):
+    replies = {}
+    for r in chat_jobs.chat_bot_replies(spark, small).orderBy("session_id", "seq").collect():
+        replies.setdefault(r.session_id, []).append((r.emotion, r.hate))
+    rows = chat_jobs.session_emotion_trajectory(spark, small).collect()
+    assert len(rows) == tb.chat_messages(spark, small).select("session_id").distinct().count()
+    for r in rows:
+        steps = replies.get(r.session_id, [])
+        assert (r.n_kept, r.emotions) == (len(steps), [e for e, _ in steps])
+        assert (r.last_emotion, r.last_hate) == (steps[-1] if steps else (None, None))
+        assert r.ends_badly == bool(steps and (steps[-1][0] == "-1" or steps[-1][1] == "HOF"))
+    assert {r.share_ends_badly for r in rows} == {sum(r.ends_badly for r in rows) / len(rows)}
+
+
+def test_label_noise_of_small_groups(spark):
+    train = spark.createDataFrame(
+        [("x", "HOF"), ("x", "NOT"), ("y", "HOF"), ("y", "NOT"), ("y", "NOT"), ("z", "HOF"), ("", "HOF"), ("", "NOT"),
+         (None, "HOF"), ("v", "HOF"), ("v", "HOF"), ("v", "NOT"), ("v", "NOT")], "clean_text string, label string")
+    posts = train.withColumn("post_id", F.monotonically_increasing_id())
+    found = profiling.label_noise(posts, train).collect()
+    assert sorted((r.clean_text, r.label, r.majority_label, r.n_copies, r.n_majority) for r in found) == [
+        ("v", "HOF", "NOT", 3, 2), ("v", "HOF", "NOT", 3, 2), ("v", "NOT", "HOF", 3, 2), ("v", "NOT", "HOF", 3, 2),
+        ("x", "HOF", "NOT", 1, 1), ("x", "NOT", "HOF", 1, 1), ("y", "HOF", "NOT", 2, 2)]

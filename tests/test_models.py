@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import SparseVector
 
-from shabda.functions.tokens import term_frequencies, tokenize, word_ngrams
+from shabda.functions.tokens import tokenize, word_ngrams
 from shabda.operators.features import FeatureSpec, Vocabulary, term_stats, top_k_vocabulary
 from shabda.operators.labels import fit_labels
 from shabda.operators.logistic import LogisticTextModel, fit_logistic
@@ -37,12 +37,12 @@ def test_tokens_and_ngrams(spark):
     assert rows[3].g == ["ab", "cd", "ab cd"]
 
 
-def test_term_frequencies_match_counting(spark):
-    docs = [["b", "a", "b", "c", "b"], [], ["z"], ["x", "x"]]
-    df = spark.createDataFrame([(d,) for d in docs], "t array<string>")
-    got = [sorted((r.term, r.tf) for r in row.f) for row in df.select(term_frequencies("t").alias("f")).collect()]
-    want = [sorted({(w, d.count(w)) for w in d}) for d in docs]
-    assert got == want
+def test_term_stats_match_counting(spark):
+    docs = [["b", "a", "b", "c", "b"], [], None, ["z", "a"], ["x", "x"]]
+    df = spark.createDataFrame([(d,) for d in docs], "terms array<string>")
+    want = {t: (sum(t in d for d in docs if d), sum(d.count(t) for d in docs if d)) for t in "abcxz"}
+    assert {r.term: (r.df, r.cf) for r in term_stats(df).collect()} == want
+    assert {r.term for r in term_stats(df, min_df=2).collect()} == {"a"}
 
 
 def test_vocabulary_ties_and_cap(spark):
@@ -226,8 +226,7 @@ def test_weights_have_unit_or_zero_length(spark, nb_model):
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(["a", "b", "c", "aa", "b c", "\u091c\u093c"]), max_size=12),
                 min_size=20, max_size=20))
-def test_term_frequencies_random(spark, docs):
-    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, t array<string>")
-    got = [sorted((r.term, r.tf) for r in row.f)
-           for row in df.select("i", term_frequencies("t").alias("f")).orderBy("i").collect()]
-    assert got == [sorted({(w, d.count(w)) for w in d}) for d in docs]
+def test_term_stats_random(spark, docs):
+    df = spark.createDataFrame([(d,) for d in docs], "terms array<string>")
+    want = {t: (sum(t in d for d in docs), sum(d.count(t) for d in docs)) for t in {t for d in docs for t in d}}
+    assert {r.term: (r.df, r.cf) for r in term_stats(df).collect()} == want

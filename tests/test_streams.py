@@ -106,6 +106,9 @@ CHAT_FILES = [
     # Messages after the stop, one with an earlier clock; a resent copy; a blank and a null.
     [_msg(1, 5, -60, "after"), _msg(2, 3, 2, "   "), _msg(2, 4, 3, None), _msg(2, 2, 1, "Quit"),
      _msg(3, 1, 5, "exit")],
+    # Session 4 lacks seq 2 for good, and its stop arrives before an earlier message.
+    [_msg(4, 1, 0, "hi"), _msg(4, 6, 4, "late")],
+    [_msg(4, 5, 3, "exit"), _msg(4, 3, 2, "hate")],
 ]
 
 
@@ -117,9 +120,9 @@ def _all_messages(spark):
 def test_cut_stream_equals_batch(spark, scratch):
     out, cp = f"{scratch}/cut", f"{scratch}/cp"
     _feed_in_steps(spark, scratch, CHAT_FILES, tb.CHAT_MESSAGES_SCHEMA,
-                   lambda src: chat_streams.run_cut_at_exit(spark, src, out, cp))
-    chat_streams.run_cut_at_exit(spark, f"{scratch}/source", out, cp)
-    streamed = sorted((r.session_id, r.seq, r.text) for r in spark.read.parquet(out).collect())
+                   lambda src: chat_streams.run_message_store(spark, src, out, cp))
+    chat_streams.run_message_store(spark, f"{scratch}/source", out, cp)
+    streamed = sorted((r.session_id, r.seq, r.text) for r in chat_streams.stored_until_exit(spark, out).collect())
     batch = msg.cut_at_stop(_all_messages(spark), msg.EXIT_STOPS).collect()
     assert streamed == sorted((r.session_id, r.seq, r.text) for r in batch)
     assert (1, 5, "after") not in streamed and (2, 4, None) in streamed
