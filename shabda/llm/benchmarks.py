@@ -23,20 +23,27 @@ from shabda.llm.common import id_bytes, stored
 
 BLOCK = 8        # windows start at every such word
 PASSAGE = 4      # blocks of a passage in the decomposition
-RANK = 56
+RANK = 96        # fewer dimensions let through many more windows that only share a topic
 PIECE = 1 << 15  # words of a text handled at once
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _SENTENCE = re.compile(rb"(?<=[.?!:])\s+")
 
 
-def common_subsequence(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, one bit for each place in ``a``."""
+def common_subsequence(a: list[int], b: list[int], least: float = 0) -> int:
+    """Length of the longest common subsequence, one bit for each place in ``a``.
+
+    Returns 0 at once where too few words are shared for a length of ``least``.
+    """
+    known = set(a)
+    shared = [word for word in b if word in known]
+    if len(shared) < least:
+        return 0
     places: dict[int, int] = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     full = row = (1 << len(a)) - 1
-    for word in b:
-        held = row & places.get(word, 0)
+    for word in shared:
+        held = row & places[word]
         row = (row + held | row - held) & full
     return len(a) - row.bit_count()
 
@@ -211,7 +218,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_cosine: float
                     place = start[at] * BLOCK
                     row = np.searchsorted(begins, place, "right") - 1
                     around = words[max(place - 2 * BLOCK, begins[row]):min(place + (size + 2) * BLOCK, ends[row])].tolist()
-                    key, share = int(keys[row]), common_subsequence(text, around) / len(text)
+                    least = least_share * len(text) - 1e-6
+                    key, share = int(keys[row]), common_subsequence(text, around, least) / len(text)
                     if (share >= least_share and 2 * common_subsequence(answer, around) >= len(answer)
                             and share > found.get((key, item), (0, 0))[1]):
                         found[key, item] = float(near[at, member]), share
