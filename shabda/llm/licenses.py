@@ -1,10 +1,10 @@
 """Licence notices in texts, found by a positional index of rare licence words.
 
 The index holds the words of known notices with their positions. Document frequencies over
-the whole corpus say which of these words are rare. A text's rarest licence words vote for
-notices and for the place where each would start: votes that agree on the relative position
-are a candidate, which counts once enough of the notice's words stand there and its key
-phrase is complete.
+the whole corpus say which of these words are rare. For each notice, the rarest of its words
+that a text holds vote for the place where it would start, so several notices in one text do
+not compete: votes that agree on the place are a candidate, which counts once enough of the
+notice's words stand there and its key phrase is complete.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ NOTICES = (
      "unencumbered software"),
 )
 
-RAREST = 8          # licence words of a text that are looked up
+RAREST = 8          # words of each notice that are looked up in a text
 MIN_COVER = 0.75    # share of a notice's word weight that must stand in place
 
 
@@ -96,24 +96,30 @@ def _phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -
 
 
 class NoticeIndex:
-    """Postings of licence words: word -> (notice, position)."""
+    """Positions of licence words in each notice, the rarest words first."""
 
     def __init__(self, weights: dict[bytes, float]):
         self.notices, self.weights = _notices(), weights
-        self.postings = defaultdict(list)
-        for i, (_, words, _) in enumerate(self.notices):
+        self.postings = []
+        for _, words, _ in self.notices:
+            positions = defaultdict(list)
             for position, word in enumerate(words):
-                self.postings[word].append((i, position))
+                positions[word].append(position)
+            self.postings.append(sorted(positions.items(), key=lambda p: (-weights[p[0]], p[0])))
 
     def match(self, words: list[bytes]) -> dict[str, float]:
         """Label -> weighted share of the best-matching notice's words in place."""
-        rare = sorted(self.postings.keys() & set(words), key=lambda w: (-self.weights[w], w))[:RAREST]
-        if len(rare) < 2:
+        present, looked_up, votes = self.weights.keys() & set(words), defaultdict(list), Counter()
+        for notice, postings in enumerate(self.postings):
+            rare = [p for p in postings if p[0] in present][:RAREST]
+            if len(rare) > 1:
+                for word, positions in rare:
+                    looked_up[word] += [(notice, position) for position in positions]
+        if not looked_up:
             return {}
-        looked_up, votes = set(rare), Counter()
         for at, word in enumerate(words):
             if word in looked_up:
-                for notice, position in self.postings[word]:
+                for notice, position in looked_up[word]:
                     votes[notice, at - position] += 1
         found: dict[str, float] = {}
         for (notice, start), n in votes.items():
