@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shabda.session import fresh_work_path
 
@@ -33,6 +34,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case and every other letter as it is."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    only_ascii = F.char_length(text) == F.octet_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
 def id_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, str]]:
     """(id, text) of a two-column batch, a missing text read as empty."""
     for key, text in zip(batch.column(0), batch.column(1)):

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shabda.llm import benchmarks, licenses, mixing, neighbours, ppm, quality, repeats, secrets, simhash, token_counts
+from shabda.llm import (alignment, benchmarks, licenses, lines, mixing, neighbours, ppm, quality, repeats, secrets, simhash,
+                        token_counts)
 from shabda.llm.common import documents
 
 
@@ -63,6 +64,21 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
                           "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their pairings are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.aligned_tokens(documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                                       os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def remove_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document ten or more documents share, and a digest of the rest."""
+    cleaned = lines.drop_common_lines(documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold or reword benchmark items, with the items."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
