@@ -10,11 +10,10 @@ that both tokenizers cut out of the text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain
-from typing import NamedTuple
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,9 @@ from pyspark.sql import functions as F
 from shabda.llm.common import id_texts, stored
 
 BATCH_BYTES = 2_000_000
-CACHED_PARTS = 300_000
+CACHED_PARTS = 600_000
+# So many parts are tokenized as one string.
+CHUNK_PARTS = 200
 # Pairings that make up a 200,000th of all or more are looked up in a broadcast table, which can
 # then hold no more rows than that. All others are joined by a shuffle.
 BROADCAST_PAIRS = 200_000
@@ -30,15 +31,7 @@ BROADCAST_PAIRS = 200_000
 # A space between two words. Runs of spaces, and the mark with which sentencepiece writes a
 # space, may form tokens of their own and are not cut.
 _CUT = re.compile(r" (?<=[^ ▁] )(?=[^\s▁])")
-
-
-class Part(NamedTuple):
-    """The aligned tokens of one part of a text."""
-    n_a: int
-    n_b: int
-    n_groups: int
-    pairs: list[int]
-    groups: str
+_CANNOT_JOIN = re.compile(r"^$|^\s| $|▁")
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -52,8 +45,12 @@ def _byte_alphabet() -> dict[int, int]:
     return {b: b for b in shown} | {256 + i: b for i, b in enumerate(hidden)}
 
 
-class _Tokenizers:
-    """Both tokenizers; ``encode`` gives (ids, character spans, decoded bytes) of each text."""
+class PartAligner:
+    """Numbers the parts it is given and holds their tokens, groups and pairs of tokens.
+
+    Columns of ``sizes``: tokens of A, tokens of B, groups, pairs. The pairs of part i start at
+    ``starts[i]`` of ``pairs`` and are numbered a * |B| + b. Parts that the tokens do not spell are ``odd``.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
         import sentencepiece
@@ -64,57 +61,111 @@ class _Tokenizers:
         self.a.no_padding()
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.alphabet = _byte_alphabet()
-        self.bytes_a: dict[int, bytes] = {}
-        self.bytes_b: dict[int, bytes] = {}
-
-    def _decode_a(self, token_id: int, token: str) -> bytes:
-        if token_id not in self.bytes_a:
-            self.bytes_a[token_id] = bytes(self.alphabet[ord(c)] for c in token)
-        return self.bytes_a[token_id]
-
-    def _decode_b(self, token_id: int, piece: str) -> bytes:
-        if token_id not in self.bytes_b:
-            self.bytes_b[token_id] = (bytes([int(piece[3:5], 16)]) if self.b.is_byte(token_id)
-                                      else piece.replace("▁", " ").encode())
-        return self.bytes_b[token_id]
-
-    def align(self, parts: list[str]) -> list[Part | None]:
-        """Align each part, read with a space before it. None: tokens do not spell the part."""
-        found_a = self.a.encode_batch([" " + p for p in parts], add_special_tokens=False)
-        found_b = self.b.encode(parts, return_type="offset_mapping", num_threads=1)
-        aligned = []
-        for part, a, b in zip(parts, found_a, found_b):
-            whole = b" " + part.encode()
-            ids_a, ids_b = a.ids, b["ids"]
-            bytes_a = list(map(self._decode_a, ids_a, a.tokens))
-            bytes_b = list(map(self._decode_b, ids_b, b["pieces"]))
-            if b"".join(bytes_a) != whole or b"".join(bytes_b) != whole:
-                aligned.append(None)
-            elif len(whole) == len(part) + 1:  # every character is one byte: spans are byte offsets
-                aligned.append(group(ids_a, [end for _, end in a.offsets],
-                                     ids_b, [end + 1 for _, end in b["offsets"]]))
-            else:  # tokens may end inside a character, where only their bytes tell the place
-                aligned.append(group(ids_a, list(accumulate(map(len, bytes_a))),
-                                     ids_b, list(accumulate(map(len, bytes_b)))))
-        return aligned
-
-
-def group(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Part:
-    """Walk two tokenizations of the same bytes side by side. Pairs are a << 32 | b."""
-    pairs, groups = [], []
-    i = j = from_i = from_j = 0
-    while i < len(ids_a):
-        pairs.append(ids_a[i] << 32 | ids_b[j])
-        if ends_a[i] < ends_b[j]:
-            i += 1
-        elif ends_a[i] > ends_b[j]:
-            j += 1
-        else:
-            i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, ids_a[from_i:i]))}|{','.join(map(str, ids_b[from_j:j]))}")
-            from_i, from_j = i, j
-    return Part(len(ids_a), len(ids_b), len(groups), pairs, ";".join(groups))
+        alphabet = _byte_alphabet()
+        self.size_a, self.size_b = self.a.get_vocab_size(), self.b.get_piece_size()
+        self.bytes_a = [bytes(alphabet.get(ord(c), 0) for c in self.a.id_to_token(i) or "") for i in range(self.size_a)]
+        self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.size_b)))]
+        self.length_a = np.array(list(map(len, self.bytes_a)))
+        self.length_b = np.array(list(map(len, self.bytes_b)))
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.starts = np.zeros(0, np.int64)
+        self.odd = np.zeros(0, bool)
+        self.pairs = np.zeros(0, np.int64)
+
+    def learn(self, parts: set[str]) -> None:
+        """Align the parts not seen before. Each is read with a space before it."""
+        joined, single = [], []
+        for part in parts - self.number.keys():
+            (single if _CANNOT_JOIN.search(part) else joined).append(part)
+        chunks = [joined[i:i + CHUNK_PARTS] for i in range(0, len(joined), CHUNK_PARTS)] + [[p] for p in single]
+        results = []
+        while chunks:
+            texts = [" ".join(chunk) for chunk in chunks]
+            found_a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
+            found_b = self.b.encode(texts, return_type="offset_mapping", num_threads=1)
+            again = []
+            for chunk, text, a, b in zip(chunks, texts, found_a, found_b):
+                ids_a, ids_b, whole = a.ids, b["ids"], b" " + text.encode()
+                spelt = all(b"".join(map(table.__getitem__, ids)) == whole
+                            for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b)))
+                if not spelt and len(chunk) > 1:
+                    again += [[part] for part in chunk]
+                    continue
+                self.number.update(zip(chunk, range(len(self.number), len(self.number) + len(chunk))))
+                results.append(self._align(chunk, ids_a, a.offsets, ids_b, b["offsets"]) if spelt else
+                               (np.zeros((1, 4), np.int64), np.zeros(0, np.int64), True))
+                if not spelt:
+                    self.groups.append("")
+            chunks = again
+        if results:
+            sizes, pairs, odd = zip(*results)
+            self.odd = np.concatenate([self.odd, np.repeat(odd, list(map(len, sizes)))])
+            self.sizes = np.concatenate([self.sizes, *sizes])
+            self.pairs = np.concatenate([self.pairs, *pairs])
+            self.starts = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
+
+    def _align(self, chunk: list[str], ids_a: list[int], spans_a: list[tuple[int, int]],
+               ids_b: list[int], spans_b: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Character spans deal the tokens out to the parts. Inside a part, where a token may end
+        within a character, the lengths of the decoded bytes tell its place."""
+        part_ends = np.cumsum([len(part) + 1 for part in chunk])
+        a, b = np.array(ids_a), np.array(ids_b)
+        to_a = np.searchsorted(np.fromiter((end for _, end in spans_a), np.int64, len(a)), part_ends, "right")
+        to_b = np.searchsorted(np.fromiter((end + 1 for _, end in spans_b), np.int64, len(b)), part_ends, "right")
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+
+        # Tokens overlap just before every place where one of them ends.
+        ends = np.union1d(ends_a, ends_b)
+        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        both = (ends_a[at_a] == ends) & (ends_b[at_b] == ends)
+        group_a, group_b = at_a[both] + 1, at_b[both] + 1
+        part_bytes = ends_a[to_a - 1]
+        to_group = np.searchsorted(ends[both], part_bytes, "right")
+
+        names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
+        groups, i, j = [], 0, 0
+        for next_i, next_j in zip(group_a.tolist(), group_b.tolist()):
+            groups.append(f"{names_a[i]}|{names_b[j]}" if next_i - i == next_j - j == 1 else
+                          f"{','.join(names_a[i:next_i])}|{','.join(names_b[j:next_j])}")
+            i, j = next_i, next_j
+        start = 0
+        for end in to_group.tolist():
+            self.groups.append(";".join(groups[start:end]))
+            start = end
+        up_to = np.stack([to_a, to_b, to_group, np.searchsorted(ends, part_bytes, "right")], axis=1)
+        return np.diff(up_to, axis=0, prepend=0), a[at_a] * self.size_b + b[at_b], False
+
+
+def _aligned_rows(keys: list[int | None], texts: list[list[str]], aligner: PartAligner, names: list[str]) -> pa.RecordBatch:
+    """Add up the parts of every text."""
+    numbers = [[aligner.number[p] for p in parts] for parts in texts]
+    part = np.fromiter(chain.from_iterable(numbers), np.int64, sum(map(len, numbers)))
+    row = np.repeat(np.arange(len(keys)), list(map(len, numbers)))
+    odd = np.unique(row[aligner.odd[part]])
+    if len(odd):
+        for i in odd:
+            numbers[i] = []
+        spelt = ~np.isin(row, odd)
+        part, row = part[spelt], row[spelt]
+    sums = [np.bincount(row, aligner.sizes[part, i], len(keys)).astype(np.int64) for i in range(4)]
+    groups = [";".join([aligner.groups[i] for i in found]) for found in numbers]
+
+    n_pairs = aligner.sizes[part, 3]
+    places = np.repeat(aligner.starts[part] - (np.cumsum(n_pairs) - n_pairs), n_pairs) + np.arange(n_pairs.sum())
+    span = aligner.size_a * aligner.size_b
+    found, times = np.unique(np.repeat(row, n_pairs) * span + aligner.pairs[places], return_counts=True)
+    offsets = pa.array(np.searchsorted(found, np.arange(len(keys) + 1) * span), pa.int32())
+    pairs = found % span
+    pairs = (pairs // aligner.size_b) << 32 | pairs % aligner.size_b
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys, pa.int64()), *map(pa.array, sums), pa.array(groups, pa.string()),
+         pa.ListArray.from_arrays(offsets, pa.array(pairs)), pa.ListArray.from_arrays(offsets, pa.array(times))], names=names)
 
 
 def aligned_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str,
@@ -135,42 +186,29 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str,
         byte_level = file.read()
     with open(pieces_path, "rb") as file:
         pieces = file.read()
+    names = [id_col, "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _Tokenizers(byte_level, pieces)
-        known: dict[str, Part | None] = {}
-
-        def flush(rows: list[tuple[int, list[str]]]) -> pa.RecordBatch:
-            if len(known) > CACHED_PARTS:
-                known.clear()
-            new = list({part for _, parts in rows for part in parts} - known.keys())
-            known.update(zip(new, tokenizers.align(new)))
-            columns: list[list] = [[] for _ in range(8)]
-            for key, parts in rows:
-                found = [known[p] for p in parts]
-                if None in found:
-                    found = []
-                links = Counter(chain.from_iterable([p.pairs for p in found]))
-                values = (key, sum([p.n_a for p in found]), sum([p.n_b for p in found]),
-                          sum([p.n_groups for p in found]), links.total(),
-                          ";".join([p.groups for p in found]), list(links), list(links.values()))
-                for column, value in zip(columns, values):
-                    column.append(value)
-            types = [pa.int64()] * 5 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        aligner = PartAligner(byte_level, pieces)
+
+        def flush(keys: list[int | None], texts: list[list[str]]) -> pa.RecordBatch:
+            if len(aligner.number) > CACHED_PARTS:
+                aligner.clear()
+            aligner.learn(set(chain.from_iterable(texts)))
+            return _aligned_rows(keys, texts, aligner, names)
 
         for batch in batches:
-            rows, size = [], 0
+            keys, texts, size = [], [], 0
             for key, text in id_texts(batch):
-                rows.append((key, _CUT.split(text) if text else []))
+                keys.append(key)
+                texts.append(_CUT.split(text) if text else [])
                 size += len(text)
                 if size >= BATCH_BYTES:
-                    yield flush(rows)
-                    rows, size = [], 0
-            if rows:
-                yield flush(rows)
+                    yield flush(keys, texts)
+                    keys, texts, size = [], [], 0
+            if keys:
+                yield flush(keys, texts)
 
-    names = [id_col, "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
         align, f"`{id_col}` long, n_a long, n_b long, n_groups long, n_links long, groups string, "
                "pairs array<long>, times array<long>")
