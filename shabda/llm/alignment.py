@@ -9,6 +9,7 @@ that both tokenizers cut out of the text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from shabda.llm.common import id_texts, stored
 
-BATCH_BYTES = 2_000_000
-CACHED_PARTS = 600_000
-# So many parts are tokenized as one string.
+BATCH_BYTES = 1_000_000
+CACHED_PARTS = 500_000
+# So many parts are tokenized as one string, and so many strings at a time.
 CHUNK_PARTS = 200
+CHUNKS = 50
 # Pairings that make up a 200,000th of all or more are looked up in a broadcast table, which can
 # then hold no more rows than that. All others are joined by a shuffle.
 BROADCAST_PAIRS = 200_000
@@ -31,7 +33,7 @@ BROADCAST_PAIRS = 200_000
 # A space between two words. Runs of spaces, and the mark with which sentencepiece writes a
 # space, may form tokens of their own and are not cut.
 _CUT = re.compile(r" (?<=[^ ▁] )(?=[^\s▁])")
-_CANNOT_JOIN = re.compile(r"^$|^\s| $|▁")
+_CANNOT_JOIN = re.compile(r"\s| $|.*▁", re.DOTALL)
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -68,6 +70,8 @@ class PartAligner:
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.size_b)))]
         self.length_a = np.array(list(map(len, self.bytes_a)))
         self.length_b = np.array(list(map(len, self.bytes_b)))
+        # Tokens as they are written behind a comma, a bar and a semicolon: those of A, then those of B.
+        self.written = [f"{sep}{i}" for size in (self.size_a, self.size_b) for sep in ",|;" for i in range(size)]
         self.clear()
 
     def clear(self) -> None:
@@ -81,28 +85,27 @@ class PartAligner:
     def learn(self, parts: set[str]) -> None:
         """Align the parts not seen before. Each is read with a space before it."""
         joined, single = [], []
-        for part in parts - self.number.keys():
-            (single if _CANNOT_JOIN.search(part) else joined).append(part)
-        chunks = [joined[i:i + CHUNK_PARTS] for i in range(0, len(joined), CHUNK_PARTS)] + [[p] for p in single]
+        for part in [p for p in parts if p not in self.number]:
+            (single if _CANNOT_JOIN.match(part) else joined).append(part)
+        waiting = [joined[i:i + CHUNK_PARTS] for i in range(0, len(joined), CHUNK_PARTS)] + [[p] for p in single]
         results = []
-        while chunks:
+        while waiting:
+            chunks, waiting = waiting[:CHUNKS], waiting[CHUNKS:]
             texts = [" ".join(chunk) for chunk in chunks]
             found_a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
             found_b = self.b.encode(texts, return_type="offset_mapping", num_threads=1)
-            again = []
             for chunk, text, a, b in zip(chunks, texts, found_a, found_b):
                 ids_a, ids_b, whole = a.ids, b["ids"], b" " + text.encode()
                 spelt = all(b"".join(map(table.__getitem__, ids)) == whole
                             for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b)))
                 if not spelt and len(chunk) > 1:
-                    again += [[part] for part in chunk]
+                    waiting += [[part] for part in chunk]
                     continue
                 self.number.update(zip(chunk, range(len(self.number), len(self.number) + len(chunk))))
                 results.append(self._align(chunk, ids_a, a.offsets, ids_b, b["offsets"]) if spelt else
                                (np.zeros((1, 4), np.int64), np.zeros(0, np.int64), True))
                 if not spelt:
                     self.groups.append("")
-            chunks = again
         if results:
             sizes, pairs, odd = zip(*results)
             self.odd = np.concatenate([self.odd, np.repeat(odd, list(map(len, sizes)))])
@@ -114,33 +117,40 @@ class PartAligner:
                ids_b: list[int], spans_b: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, bool]:
         """Character spans deal the tokens out to the parts. Inside a part, where a token may end
         within a character, the lengths of the decoded bytes tell its place."""
-        part_ends = np.cumsum([len(part) + 1 for part in chunk])
+        part_ends = np.cumsum(np.fromiter(map(len, chunk), np.int64, len(chunk)) + 1)
         a, b = np.array(ids_a), np.array(ids_b)
-        to_a = np.searchsorted(np.fromiter((end for _, end in spans_a), np.int64, len(a)), part_ends, "right")
-        to_b = np.searchsorted(np.fromiter((end + 1 for _, end in spans_b), np.int64, len(b)), part_ends, "right")
+        to_a = np.searchsorted(_span_ends(spans_a), part_ends, "right")
+        to_b = np.searchsorted(_span_ends(spans_b) + 1, part_ends, "right")
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
 
-        # Tokens overlap just before every place where one of them ends.
+        # Tokens overlap just before every place where one of them ends; a group ends where both do.
         ends = np.union1d(ends_a, ends_b)
         at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        both = (ends_a[at_a] == ends) & (ends_b[at_b] == ends)
-        group_a, group_b = at_a[both] + 1, at_b[both] + 1
+        group_ends = ends[(ends_a[at_a] == ends) & (ends_b[at_b] == ends)]
         part_bytes = ends_a[to_a - 1]
-        to_group = np.searchsorted(ends[both], part_bytes, "right")
-
-        names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
-        groups, i, j = [], 0, 0
-        for next_i, next_j in zip(group_a.tolist(), group_b.tolist()):
-            groups.append(f"{names_a[i]}|{names_b[j]}" if next_i - i == next_j - j == 1 else
-                          f"{','.join(names_a[i:next_i])}|{','.join(names_b[j:next_j])}")
-            i, j = next_i, next_j
-        start = 0
-        for end in to_group.tolist():
-            self.groups.append(";".join(groups[start:end]))
-            start = end
+        to_group = np.searchsorted(group_ends, part_bytes, "right")
+        self._write_groups(a, np.searchsorted(group_ends, ends_a), b, np.searchsorted(group_ends, ends_b), to_a + to_b)
         up_to = np.stack([to_a, to_b, to_group, np.searchsorted(ends, part_bytes, "right")], axis=1)
         return np.diff(up_to, axis=0, prepend=0), a[at_a] * self.size_b + b[at_b], False
 
+    def _write_groups(self, a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarray, parts: np.ndarray) -> None:
+        """Write the tokens group by group, those of A first; ``parts`` are the ends of the parts among them."""
+        def separator(group: np.ndarray, first: int) -> np.ndarray:
+            return np.where(np.diff(group, prepend=-1) > 0, first, 0)
+
+        code = np.concatenate([separator(group_a, 2) * self.size_a + a,
+                               3 * self.size_a + separator(group_b, 1) * self.size_b + b])
+        order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
+        written = list(map(self.written.__getitem__, code[order].tolist()))
+        start = 0
+        for end in parts.tolist():
+            self.groups.append("".join(written[start:end]))
+            start = end
+
+
+def _span_ends(spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans))[1::2]
+
 
 def _aligned_rows(keys: list[int | None], texts: list[list[str]], aligner: PartAligner, names: list[str]) -> pa.RecordBatch:
     """Add up the parts of every text."""
@@ -154,7 +164,7 @@ def _aligned_rows(keys: list[int | None], texts: list[list[str]], aligner: PartA
         spelt = ~np.isin(row, odd)
         part, row = part[spelt], row[spelt]
     sums = [np.bincount(row, aligner.sizes[part, i], len(keys)).astype(np.int64) for i in range(4)]
-    groups = [";".join([aligner.groups[i] for i in found]) for found in numbers]
+    groups = ["".join([aligner.groups[i] for i in found])[1:] for found in numbers]
 
     n_pairs = aligner.sizes[part, 3]
     places = np.repeat(aligner.starts[part] - (np.cumsum(n_pairs) - n_pairs), n_pairs) + np.arange(n_pairs.sum())
@@ -189,6 +199,7 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str,
     names = [id_col, "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks share the cores already
         aligner = PartAligner(byte_level, pieces)
 
         def flush(keys: list[int | None], texts: list[list[str]]) -> pa.RecordBatch:
