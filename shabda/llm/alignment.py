@@ -96,8 +96,8 @@ class PartAligner:
             found_b = self.b.encode(texts, return_type="offset_mapping", num_threads=1)
             for chunk, text, a, b in zip(chunks, texts, found_a, found_b):
                 ids_a, ids_b, whole = a.ids, b["ids"], b" " + text.encode()
-                spelt = all(b"".join(map(table.__getitem__, ids)) == whole
-                            for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b)))
+                spelt = b"".join(map(self.bytes_b.__getitem__, ids_b)) == whole and (
+                    self.a.normalizer is None or b"".join(map(self.bytes_a.__getitem__, ids_a)) == whole)
                 if not spelt and len(chunk) > 1:
                     waiting += [[part] for part in chunk]
                     continue

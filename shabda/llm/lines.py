@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shabda.llm.common import ascii_lower
 
+# A common line is looked up in so many places, so that no task gets all documents that hold it.
+_SPREAD = 32
 _BLANKS = " \t\n\x0b\f\r"
 
 
@@ -42,10 +44,12 @@ def drop_common_lines(docs: DataFrame, least_documents: int = 10, least_length:
 
     common = (rows.select(F.explode(F.array_distinct(_keys(F.col("body")))).alias("line")).filter(long_enough)
               .groupBy(*_hashed(F.col("line"))).agg(F.count("*").alias("n"))
-              .filter(F.col("n") >= least_documents).drop("n"))
+              .filter(F.col("n") >= least_documents)
+              .select("h1", "h2", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("place")))
     dropped = (rows.select("key", "digest", F.posexplode(_keys(F.col("body"))).alias("at", "line"))
-               .filter(long_enough).select("key", "digest", "at", *_hashed(F.col("line")))
-               .join(common, ["h1", "h2"], "left_semi")
+               .filter(long_enough)
+               .select("key", "digest", "at", *_hashed(F.col("line")), F.pmod("digest", F.lit(_SPREAD)).cast("int").alias("place"))
+               .join(common, ["h1", "h2", "place"], "left_semi")
                .groupBy("key", "digest").agg(F.collect_set("at").alias("dropped"))
                .withColumnsRenamed({"key": "of_key", "digest": "of_digest"}))
 
