@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shabda.llm.common import id_texts, stored
 
 BATCH_BYTES = 1_000_000
-CACHED_PARTS = 500_000
+CACHED_PARTS = 600_000
 # So many parts are tokenized as one string, and so many strings at a time.
 CHUNK_PARTS = 200
 CHUNKS = 50
@@ -33,9 +33,16 @@ BROADCAST_PAIRS = 200_000
 # A space between two words. Runs of spaces, and the mark with which sentencepiece writes a
 # space, may form tokens of their own and are not cut.
 _CUT = re.compile(r" (?<=[^ ▁] )(?=[^\s▁])")
+_NOT_EVERY_SPACE = re.compile(r" (?=[\s▁]|$)|▁ ")
 _CANNOT_JOIN = re.compile(r"\s| $|.*▁", re.DOTALL)
 
 
+def _parts(text: str) -> list[str]:
+    if text[:1] == " " or _NOT_EVERY_SPACE.search(text):
+        return _CUT.split(text)
+    return text.split(" ") if text else []
+
+
 def _byte_alphabet() -> dict[int, int]:
     """Character of a byte-level vocabulary -> the byte it stands for.
 
@@ -77,7 +84,7 @@ class PartAligner:
     def clear(self) -> None:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
-        self.sizes = np.zeros((0, 4), np.int64)
+        self.sizes = np.zeros((0, 4), np.int32)
         self.starts = np.zeros(0, np.int64)
         self.odd = np.zeros(0, bool)
         self.pairs = np.zeros(0, np.int64)
@@ -103,7 +110,7 @@ class PartAligner:
                     continue
                 self.number.update(zip(chunk, range(len(self.number), len(self.number) + len(chunk))))
                 results.append(self._align(chunk, ids_a, a.offsets, ids_b, b["offsets"]) if spelt else
-                               (np.zeros((1, 4), np.int64), np.zeros(0, np.int64), True))
+                               (np.zeros((1, 4), np.int32), np.zeros(0, np.int64), True))
                 if not spelt:
                     self.groups.append("")
         if results:
@@ -111,7 +118,7 @@ class PartAligner:
             self.odd = np.concatenate([self.odd, np.repeat(odd, list(map(len, sizes)))])
             self.sizes = np.concatenate([self.sizes, *sizes])
             self.pairs = np.concatenate([self.pairs, *pairs])
-            self.starts = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
+            self.starts = np.cumsum(self.sizes[:, 3], dtype=np.int64) - self.sizes[:, 3]
 
     def _align(self, chunk: list[str], ids_a: list[int], spans_a: list[tuple[int, int]],
                ids_b: list[int], spans_b: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -131,7 +138,7 @@ class PartAligner:
         to_group = np.searchsorted(group_ends, part_bytes, "right")
         self._write_groups(a, np.searchsorted(group_ends, ends_a), b, np.searchsorted(group_ends, ends_b), to_a + to_b)
         up_to = np.stack([to_a, to_b, to_group, np.searchsorted(ends, part_bytes, "right")], axis=1)
-        return np.diff(up_to, axis=0, prepend=0), a[at_a] * self.size_b + b[at_b], False
+        return np.diff(up_to, axis=0, prepend=0).astype(np.int32), a[at_a] * self.size_b + b[at_b], False
 
     def _write_groups(self, a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarray, parts: np.ndarray) -> None:
         """Write the tokens group by group, those of A first; ``parts`` are the ends of the parts among them."""
@@ -166,7 +173,7 @@ def _aligned_rows(keys: list[int | None], texts: list[list[str]], aligner: PartA
     sums = [np.bincount(row, aligner.sizes[part, i], len(keys)).astype(np.int64) for i in range(4)]
     groups = ["".join([aligner.groups[i] for i in found])[1:] for found in numbers]
 
-    n_pairs = aligner.sizes[part, 3]
+    n_pairs = aligner.sizes[part, 3].astype(np.int64)
     places = np.repeat(aligner.starts[part] - (np.cumsum(n_pairs) - n_pairs), n_pairs) + np.arange(n_pairs.sum())
     span = aligner.size_a * aligner.size_b
     found, times = np.unique(np.repeat(row, n_pairs) * span + aligner.pairs[places], return_counts=True)
@@ -212,7 +219,7 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str,
             keys, texts, size = [], [], 0
             for key, text in id_texts(batch):
                 keys.append(key)
-                texts.append(_CUT.split(text) if text else [])
+                texts.append(_parts(text))
                 size += len(text)
                 if size >= BATCH_BYTES:
                     yield flush(keys, texts)
