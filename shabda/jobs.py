@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shabda.plans import (chat_jobs, cleaning_jobs, corpus_jobs, feature_jobs, feed_jobs,
-                          hate_nb_jobs, logistic_jobs)
+                          hate_nb_jobs, logistic_jobs, moderation_jobs)
 from shabda.streaming import chat_streams, tweet_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -75,6 +75,11 @@ JOBS: dict[str, Job] = {
     "score_tweets_batch": logistic_jobs.score_tweets_batch,
     "hate_model_agreement": logistic_jobs.hate_model_agreement,
     "daily_emotion_mix": logistic_jobs.daily_emotion_mix,
+    # Tuning and review
+    "hate_threshold_report": moderation_jobs.hate_threshold_report,
+    "nb_model_selection": moderation_jobs.nb_model_selection,
+    "annotation_queue": moderation_jobs.annotation_queue,
+    "hate_explanations": moderation_jobs.hate_explanations,
     # Chat
     "drop_blank_messages": chat_jobs.drop_blank_messages,
     "cut_at_exit": chat_jobs.cut_at_exit,

@@ -119,6 +119,12 @@ class NaiveBayesTextModel:
                    meta.get("extra", {}))
 
 
+def log_probabilities(n_ct: list[float], alpha: float) -> list[float]:
+    """theta of one class from its summed weights per term."""
+    total = math.fsum(n_ct) + alpha * len(n_ct)
+    return [math.log((v + alpha) / total) for v in n_ct]
+
+
 def fit_naive_bayes(train: DataFrame, text_col: str = "text", label_col: str = "label",
                     spec: FeatureSpec = NAIVE_BAYES_SPEC, alpha: float = 1.0) -> NaiveBayesTextModel:
     """Fit on training rows (every row is a document; NULL text is an empty document)."""
@@ -146,9 +152,6 @@ def fit_naive_bayes(train: DataFrame, text_col: str = "text", label_col: str = "
     n_ct = [[0.0] * vocab.size for _ in range(labels.size)]
     for r in sums:
         n_ct[r.label_enc][r.term_id] = float(r.n_ct)
-    theta = []
-    for c in range(labels.size):
-        denom = math.fsum(n_ct[c]) + alpha * vocab.size
-        theta.append([math.log((v + alpha) / denom) for v in n_ct[c]])
+    theta = [log_probabilities(sums_of_class, alpha) for sums_of_class in n_ct]
     return NaiveBayesTextModel(spec, vocab, labels, class_counts, theta, alpha, label_type)
 

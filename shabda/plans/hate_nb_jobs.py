@@ -23,7 +23,7 @@ from shabda.plans.cleaning_jobs import devanagari_sql
 from shabda.plans.feature_jobs import (NB_VOCABULARY_CTE, POST_WEIGHTS_CTE, nb_vocabulary_cte,
                                        ngrams_sql, tokens_sql)
 from shabda.plans.models import (EMOTION_LR, HATE_LR, HATE_NB, RECIPES, hate_lr_training,
-                                 fit_model, load_model, train_model)
+                                 load_model, train_model)
 from shabda.session import checkpoint_root
 from shabda.sources import tables as tb
 
@@ -56,7 +56,7 @@ def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hate_nb_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the Naive Bayes hate model and report on the valid and test splits."""
-    scored = score_posts(fit_model(spark, data_dir, HATE_NB), _held_out_posts(spark, data_dir))
+    scored = score_posts(train_model(spark, data_dir, HATE_NB), _held_out_posts(spark, data_dir))
     return classification_report(scored, "label", "prediction", ("split",))
 
 
@@ -87,7 +87,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class log priors and per-term log probabilities of the fitted model."""
-    return fit_model(spark, data_dir, HATE_NB).theta_frame(spark)
+    return train_model(spark, data_dir, HATE_NB).theta_frame(spark)
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -105,7 +105,7 @@ def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality with and without the augmentation rows in training."""
     held = _held_out_posts(spark, data_dir)
-    with_aug = fit_model(spark, data_dir, HATE_NB)
+    with_aug = train_model(spark, data_dir, HATE_NB)
     without = fit_naive_bayes(hate_lr_training(spark, data_dir), "text", "label",
                               RECIPES[HATE_NB].spec)
     frames = []
@@ -198,7 +198,7 @@ def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three production models once, save them, and describe each.
 
     The three fits are independent, so they are submitted from separate driver threads:
-    each L-BFGS iteration is a small job, and concurrent jobs keep the cluster busy.
+    each step of a logistic fit is a small job, and concurrent jobs keep the cluster busy.
     """
     names = (HATE_NB, HATE_LR, EMOTION_LR)
     with ThreadPoolExecutor(max_workers=len(names)) as pool:

@@ -1,6 +1,7 @@
 """Jobs around the logistic hate and emotion models: reports, coefficients, scoring.
 
-Training is MLlib's distributed L-BFGS over cached unigram TF-IDF vectors; scoring is
+Training takes distributed Newton steps over cached unigram TF-IDF vectors and saves the
+model for the scoring jobs; scoring is
 ``PipelineModel.transform``, row-local with the saved vocabulary and weights. Tweets
 and messages are cleaned once; both models read the same column.
 """
@@ -16,7 +17,7 @@ from shabda.operators.logistic import LogisticTextModel
 from shabda.operators.metrics import classification_report, confusion_counts, share_within
 from shabda.plans.hate_nb_jobs import HOF, score_tweets_nb
 from shabda.plans.models import (EMOTION_LR, EMOTION_LR_NORMALIZED, HATE_LR, HATE_LR_NORMALIZED,
-                                 HATE_NB, fit_model, load_model, load_models)
+                                 HATE_NB, load_model, load_models, train_model)
 from shabda.session import fresh_work_path
 from shabda.sources import tables as tb
 
@@ -29,42 +30,45 @@ def _report(model: LogisticTextModel, rows: DataFrame, text_col: str, label_col:
 
 def hate_lr_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic hate model (basic cleaning) evaluated on the valid split."""
-    model = fit_model(spark, data_dir, HATE_LR)
+    model = train_model(spark, data_dir, HATE_LR)
     valid = tb.hate_posts(spark, data_dir).filter(F.col("split") == "valid")
     return _report(model, valid, "text", "label")
 
 
 def hate_lr_normalized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic hate model with Marathi-normalising cleaning, on the valid split."""
-    model = fit_model(spark, data_dir, HATE_LR_NORMALIZED)
+    model = train_model(spark, data_dir, HATE_LR_NORMALIZED)
     valid = tb.hate_posts(spark, data_dir).filter(F.col("split") == "valid")
     return _report(model, valid, "text", "label")
 
 
 def emotion_lr_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax emotion model (basic cleaning) evaluated on the validation split."""
-    model = fit_model(spark, data_dir, EMOTION_LR)
+    model = train_model(spark, data_dir, EMOTION_LR)
     valid = tb.emotion_tweets(spark, data_dir).filter(F.col("split") == "validation")
     return _report(model, valid, "tweet", "label")
 
 
 def emotion_lr_normalized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax emotion model with Marathi-normalising cleaning, on the validation split."""
-    model = fit_model(spark, data_dir, EMOTION_LR_NORMALIZED)
+    model = train_model(spark, data_dir, EMOTION_LR_NORMALIZED)
     valid = tb.emotion_tweets(spark, data_dir).filter(F.col("split") == "validation")
     return _report(model, valid, "tweet", "label")
 
 
-def lr_fit_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the binary hate model per vocabulary term, plus its intercept."""
-    model = fit_model(spark, data_dir, HATE_LR)
+def _binary_weights(spark: SparkSession, model: LogisticTextModel) -> DataFrame:
     rows = [(term, coef) for _label, term, coef in model.coefficient_rows()]
     return spark.createDataFrame(rows, "term string, coef double")
 
 
+def lr_fit_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the binary hate model per vocabulary term, plus its intercept."""
+    return _binary_weights(spark, train_model(spark, data_dir, HATE_LR))
+
+
 def lr_fit_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the softmax emotion model per (class, term), plus centred intercepts."""
-    model = fit_model(spark, data_dir, EMOTION_LR)
+    model = train_model(spark, data_dir, EMOTION_LR)
     return spark.createDataFrame(model.coefficient_rows(), "label string, term string, coef double")
 
 
@@ -75,8 +79,8 @@ def hate_lr_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     weights are its most indicative terms and the most negative ones those of 'HOF'.
     Ties go by term in code-point order.
     """
-    weights = lr_fit_binary(spark, data_dir).filter(F.col("term") != "(intercept)")
-    model = load_model(spark, data_dir, HATE_LR)
+    model = train_model(spark, data_dir, HATE_LR)
+    weights = _binary_weights(spark, model).filter(F.col("term") != "(intercept)")
     negative, positive = model.labels.label_strings
     towards = weights.select(
         "term", "coef",

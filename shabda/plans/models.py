@@ -101,11 +101,6 @@ def saved_model(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return found[-1].rsplit("/", 1)[0] if found else None
 
 
-def fit_model(spark: SparkSession, data_dir: str, name: str):
-    """Train a model from the tables, whatever is saved, and leave the store as it is."""
-    return RECIPES[name].fit(spark, data_dir)
-
-
 def train_model(spark: SparkSession, data_dir: str, name: str):
     """Train a model from the tables and save it; returns the in-memory model."""
     recipe = RECIPES[name]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shabda.functions.text import clean_basic
 from shabda.functions.tokens import tokenize
 from shabda.plans import chat_jobs, cleaning_jobs, feed_jobs, hate_nb_jobs, logistic_jobs
-from shabda.plans.models import EMOTION_LR, HATE_LR, HATE_NB, fit_model, load_model, saved_model, train_model
+from shabda.plans.models import EMOTION_LR, HATE_LR, HATE_NB, load_model, saved_model, train_model
 from shabda.operators import profiling
 from shabda.operators.logistic import LogisticTextModel
 from shabda.operators.naive_bayes import NaiveBayesTextModel
@@ -251,8 +251,6 @@ def test_tweets_clean_load_writes_partitions_by_split(spark, small):
 def test_retraining_publishes_a_new_model_last(spark, small, monkeypatch):
     train_model(spark, small, HATE_NB)
     before = saved_model(spark, small, HATE_NB)
-    fit_model(spark, small, HATE_NB)
-    assert saved_model(spark, small, HATE_NB) == before
 
     def broken(self, *args):
         raise OSError("disk full")
