@@ -1,14 +1,18 @@
 """Streaming jobs over the chat feed: page replies, bot scoring and the stop-word cut.
 
 Resent copies are dropped by (session_id, seq) in the state store. Replies and scores are
-row-local. A stop may arrive after later messages of its session, so what it cuts off is only
-known when the table is read: the stream stores each message once, and the reader leaves out
-what follows a session's first stop. Gaps in ``seq`` and late messages need no special care.
+row-local. The cut keeps each session's first stop as state and writes nothing that comes after
+it. A stop may still arrive later than messages that follow it in its session; the stop itself is
+stored, so the reader leaves those out. Gaps in ``seq`` and late messages need no special care.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shabda.operators import messages as msg
 from shabda.plans.chat_jobs import page_replies
@@ -16,7 +20,7 @@ from shabda.plans.logistic_jobs import score_with_both
 from shabda.plans.models import EMOTION_LR, HATE_LR, load_models
 from shabda.session import fresh_work_path
 from shabda.sources import tables as tb
-from shabda.streaming.feeds import deduplicate, parquet_stream, run_to_files, wait
+from shabda.streaming.feeds import deduplicate, keyed_state, parquet_stream, run_to_files, wait
 
 
 def run_page_replies(spark: SparkSession, rules: list[msg.ReplyRule], source: str, output: str,
@@ -37,11 +41,41 @@ def run_message_scoring(spark: SparkSession, emotion, hate, source: str, output:
                       output, checkpoint))
 
 
+class UntilStop(StatefulProcessor):
+    """Keeps each session's first stop so far and passes on its messages up to that one."""
+
+    def __init__(self, stops: tuple[str, ...]) -> None:
+        self.stops = stops
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stop = handle.getValueState("first_stop", "seq int")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        known = self.stop.get()
+        first = before = known[0] if known else None
+        for chunk in rows:
+            stops = chunk["seq"][chunk["text"].str.lower().isin(self.stops)]
+            if len(stops):
+                first = int(stops.min()) if first is None else min(first, int(stops.min()))
+            yield chunk if first is None else chunk[chunk["seq"] <= first]
+        if first != before:
+            self.stop.update((first,))
+
+    def close(self) -> None:
+        pass
+
+
 def run_message_store(spark: SparkSession, source: str, output: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Every message of the feed once, as a table that ``stored_until_exit`` reads."""
+    """Each session's messages up to its first 'exit', once each, as a table for ``stored_until_exit``.
+
+    A message that comes after a stop known by then is not written.
+    """
     stream = parquet_stream(spark, source, tb.CHAT_MESSAGES_SCHEMA, max_files_per_trigger)
-    wait(run_to_files(deduplicate(stream, ["session_id", "seq"]), output, checkpoint))
+    sessions = deduplicate(stream, ["session_id", "seq"]).groupBy("session_id")
+    kept = sessions.transformWithStateInPandas(UntilStop(msg.EXIT_STOPS), tb.CHAT_MESSAGES_SCHEMA, "Append", "None")
+    with keyed_state(spark):
+        wait(run_to_files(kept, output, checkpoint))
 
 
 def stored_until_exit(spark: SparkSession, output: str) -> DataFrame:

@@ -14,10 +14,14 @@ and copies arriving after that are dropped as late.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shabda.session import RECOMMENDED_CONF
+
 
 def _hadoop_is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -48,6 +52,18 @@ def deduplicate(stream: DataFrame, keys: list[str], horizon: str | None = None,
     return stream.dropDuplicates(keys)
 
 
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which state of one's own needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_to_files(stream: DataFrame, output_path: str, checkpoint: str,
                  available_now: bool = True, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append the stream to Parquet files with the exactly-once file sink."""

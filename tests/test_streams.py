@@ -126,6 +126,8 @@ def test_cut_stream_equals_batch(spark, scratch):
     batch = msg.cut_at_stop(_all_messages(spark), msg.EXIT_STOPS).collect()
     assert streamed == sorted((r.session_id, r.seq, r.text) for r in batch)
     assert (1, 5, "after") not in streamed and (2, 4, None) in streamed
+    written = {(r.session_id, r.seq) for r in spark.read.parquet(out).collect()}
+    assert (1, 5) not in written  # its session had stopped before it came
 
 
 def test_page_stream_equals_batch(spark, scratch):
