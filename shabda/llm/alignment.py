@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shabda.llm.common import id_texts, stored
+from shabda.llm.common import id_texts, stored, unused_name
 
 BATCH_BYTES = 1_000_000
 CACHED_PARTS = 600_000
@@ -239,7 +239,8 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
     row's links; ``n_best`` counts the links whose pair is the best supported one of its A
     token, ties included. Rows without links have zeros. All other columns stay.
     """
-    rows = stored(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned-tokens")
+    row = unused_name(aligned, "row")
+    rows = stored(aligned.withColumn(row, F.monotonically_increasing_id()), "aligned-tokens")
     support = rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
     support = stored(support, "pair-counts")
     token = F.shiftright("pair", 32)
@@ -249,10 +250,10 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
     total = support.agg(F.sum("n")).first()[0] or 0
     frequent = rated.filter(F.col("n") >= total / BROADCAST_PAIRS)
 
-    links = rows.select("_row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
+    links = rows.select(row, F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
     often = links.join(F.broadcast(frequent), "pair")
     seldom = links.join(F.broadcast(frequent.select("pair")), "pair", "left_anti").join(rated, "pair")
-    sums = often.unionByName(seldom).groupBy("_row").agg(
+    sums = often.unionByName(seldom).groupBy(row).agg(
         F.sum(F.col("is_best") * F.col("times")).alias("n_best"), F.sum(F.col("n") * F.col("times")).alias("count_sum"))
-    return (rows.drop("pairs", "times").join(sums, "_row", "left").drop("_row")
+    return (rows.drop("pairs", "times").join(sums, row, "left").drop(row)
             .fillna(0, ["n_best", "count_sum"]))

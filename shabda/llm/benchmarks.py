@@ -3,7 +3,8 @@
 Texts become sequences of the benchmark's own words; others only keep their place. A randomised
 singular value decomposition of TF-IDF passages, those of the corpus and of the benchmark with
 equal weight, gives each word a place in a latent space. Windows as long as an item are compared
-with it by cosine there. Each candidate must then repeat most of the item's words in order, by
+with it by cosine there, if they hold one of its rare words: whatever repeats most of an item
+repeats one of those. Each candidate must then repeat most of the item's words in order, by
 longest common subsequence, and most of its answer: the words of its last sentence.
 """
 
@@ -65,6 +66,36 @@ class Benchmark:
         return [self.number.setdefault(w, len(self.number) + 1) for w in _WORD.findall(text.lower())]
 
 
+class RareWords:
+    """For each word the items of which it is a rare one.
+
+    Whoever leaves out fewer than ``missing(n)`` of an item's n words repeats at least one of its
+    ``missing(n)`` rarest.
+    """
+
+    def __init__(self, items: list[list[int]], rarity: np.ndarray, least_share: float):
+        pairs = set()
+        for i, words in enumerate(items):
+            missing = len(words) - int(np.ceil(least_share * len(words) - 1e-6)) + 1
+            pairs |= {(word, i) for word in sorted(words, key=lambda w: (-rarity[w], w))[:missing]}
+        word, self.item = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
+        self.first = np.searchsorted(word, np.arange(len(rarity) + 1))
+        self.size = np.array([-(-len(words) // BLOCK) for words in items])
+
+    def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first block, item) of the windows in or next to which a rare word of the item stands."""
+        many = self.first[words + 1] - self.first[words]
+        places = np.flatnonzero(many)
+        many = many[places]
+        item = self.item[np.repeat(self.first[words[places]] - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+        # A window is searched with two blocks before and after it.
+        back = self.size[item] + 1
+        starts = np.repeat(np.repeat(places // BLOCK, many) - back, back + 3)
+        starts += np.arange(len(starts)) - np.repeat(np.cumsum(back + 3) - (back + 3), back + 3)
+        pairs = np.stack([starts, np.repeat(item, back + 3)])
+        return tuple(np.unique(pairs[:, (starts >= 0) & (starts < len(words) // BLOCK)], axis=1))
+
+
 def blocks(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Sum of the word vectors in each block of a text."""
     out = np.zeros((-(-len(words) // BLOCK), vectors.shape[1]))
@@ -125,8 +156,8 @@ def _sketch(found: tuple[np.ndarray, np.ndarray, np.ndarray], idf: np.ndarray, p
     out[word[edge]] += np.add.reduceat(seen[order], edge, axis=0)
 
 
-def latent_space(texts: DataFrame, bench: Benchmark) -> np.ndarray:
-    """Vector of each benchmark word, its inverse document frequency included."""
+def latent_space(texts: DataFrame, bench: Benchmark) -> tuple[np.ndarray, np.ndarray]:
+    """Vector of each benchmark word, its inverse document frequency included, and that frequency."""
     size = len(bench.number) + 1
 
     def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +192,7 @@ def latent_space(texts: DataFrame, bench: Benchmark) -> np.ndarray:
     basis, _ = np.linalg.qr(both)
     middle = np.linalg.lstsq((basis.T @ probe).T, (basis.T @ both).T, rcond=1e-8)[0]
     values, turn = np.linalg.eigh((middle + middle.T) / 2)
-    return (idf[:, None] * (basis @ turn[:, np.argsort(-values)[:RANK]])).astype(np.float32)
+    return (idf[:, None] * (basis @ turn[:, np.argsort(-values)[:RANK]])).astype(np.float32), idf
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.6, least_share: float = 0.7,
@@ -190,39 +221,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_cosine: float
                                              names=["id", "words"])
 
     texts = stored(docs.select(id_col, text_col).mapInArrow(number, "id long, words binary"), "benchmark-words")
-    vectors = latent_space(texts, bench)
-    by_size: dict[int, list[int]] = {}
-    for i, (_, words, _) in enumerate(bench.items):
-        by_size.setdefault(-(-len(words) // BLOCK), []).append(i)
-    queries = {}
-    for size, members in by_size.items():
-        sums = np.array([vectors[bench.items[i][1]].sum(axis=0) for i in members])
-        queries[size] = np.array(members), sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-12)[:, None]
+    vectors, idf = latent_space(texts, bench)
+    rare = RareWords([words for _, words, _ in bench.items], idf, least_share)
+    wanted = np.array([vectors[words].sum(axis=0) for _, words, _ in bench.items]).reshape(-1, vectors.shape[1])
+    wanted /= np.maximum(np.linalg.norm(wanted, axis=1), 1e-12)[:, None]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, begins, ends, words in chunks(batches, 2 * bench.longest):
             found: dict[tuple[int, int], tuple[float, float]] = {}
             sums = np.concatenate([np.zeros((1, vectors.shape[1])), np.cumsum(blocks(words, vectors), axis=0)])
-            known = np.concatenate([[0], np.cumsum(np.add.reduceat(words > 0, np.arange(0, len(words), BLOCK), dtype=np.int64))])
-            last = len(known) - 1
-            for size, (members, wanted) in queries.items():
-                # A window can only match if enough benchmark words lie in and next to it.
-                start = np.arange(last)
-                held = known[np.minimum(start + size + 2, last)] - known[np.maximum(start - 2, 0)]
-                start = start[held >= least_share * min(len(bench.items[i][1]) for i in members)]
-                window = (sums[np.minimum(start + size, last)] - sums[start]).astype(np.float32)
-                near = window @ wanted.T
-                near /= np.maximum(np.linalg.norm(window, axis=1), 1e-6)[:, None]
-                for at, member in zip(*(x.tolist() for x in np.nonzero(near >= least_cosine))):
-                    item, text, answer = bench.items[members[member]]
-                    place = start[at] * BLOCK
-                    row = np.searchsorted(begins, place, "right") - 1
-                    around = words[max(place - 2 * BLOCK, begins[row]):min(place + (size + 2) * BLOCK, ends[row])].tolist()
-                    least = least_share * len(text) - 1e-6
-                    key, share = int(keys[row]), common_subsequence(text, around, least) / len(text)
-                    if (share >= least_share and 2 * common_subsequence(answer, around) >= len(answer)
-                            and share > found.get((key, item), (0, 0))[1]):
-                        found[key, item] = float(near[at, member]), share
+            start, member = rare.windows(words)
+            window = (sums[np.minimum(start + rare.size[member], len(sums) - 1)] - sums[start]).astype(np.float32)
+            near = np.einsum("ij,ij->i", window, wanted[member]) / np.maximum(np.linalg.norm(window, axis=1), 1e-6)
+            for at in np.flatnonzero(near >= least_cosine).tolist():
+                item, text, answer = bench.items[member[at]]
+                size = int(rare.size[member[at]])
+                place = int(start[at]) * BLOCK
+                row = np.searchsorted(begins, place, "right") - 1
+                around = words[max(place - 2 * BLOCK, begins[row]):min(place + (size + 2) * BLOCK, ends[row])].tolist()
+                least = least_share * len(text) - 1e-6
+                key, share = int(keys[row]), common_subsequence(text, around, least) / len(text)
+                if (share >= least_share and 2 * common_subsequence(answer, around) >= len(answer)
+                        and share > found.get((key, item), (0, 0))[1]):
+                    found[key, item] = float(near[at]), share
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[i] for k in found], pa.int64()) for i in (0, 1)]
                 + [pa.array([v[i] for v in found.values()], pa.float64()) for i in (0, 1)],

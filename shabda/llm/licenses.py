@@ -88,10 +88,11 @@ def _phrase_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -
     places = []
     for phrase, label in phrases:
         mark = b" " + b" ".join(phrase) + b" "
-        at = joined.find(mark)
+        at, before, word = joined.find(mark), 0, 0
         while at >= 0:
-            places.append((joined.count(b" ", 0, at), label))
-            at = joined.find(mark, at + 1)
+            word += joined.count(b" ", before, at)
+            places.append((word, label))
+            before, at = at, joined.find(mark, at + 1)
     return places
 
 

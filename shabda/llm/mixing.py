@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shabda.llm.common import stored
+from shabda.llm.common import stored, unused_name
 
 LETTERS = "abdghijkoqruvwyz"  # those that tell languages written in Latin script apart best
 CAUTION = 4.0     # letters hang together, so this many of them count as one independent hint
@@ -99,7 +99,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least_r
         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each row as often as ``mixing_rates`` says; no row is lost at a least rate of one."""
     rates = mixing_rates(docs, labelled, targets, least_rate, id_col, text_col)
-    more = (rates.groupBy(id_col).agg(F.max("copies").alias("_copies")))
+    copies, copy = unused_name(docs, "copies"), unused_name(docs, "copy")
+    more = rates.groupBy(id_col).agg(F.max("copies").alias(copies))
     return (docs.join(more, id_col, "left")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(0), F.coalesce("_copies", F.lit(1))))))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.greatest(F.lit(0), F.coalesce(copies, F.lit(1))))))
             .select(*docs.columns))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shabda.llm.common import id_bytes
+from shabda.llm.common import id_bytes, unused_name
 from shabda.operators.newton import newton_cg
 
 BUCKETS = 1 << 18
@@ -157,7 +157,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, id_col: str = "doc_id",
 
     graded = F.pandas_udf(judge, "expected_grade double, top_probability double")(text_col)
     names = [c for c in docs.columns if c not in ("expected_grade", "top_probability")]
-    return docs.select(*names, graded.alias("_grade")).select(*names, "_grade.*")
+    grade = unused_name(docs, "grade")
+    return docs.select(*names, graded.alias(grade)).select(*names, f"{grade}.*")
 
 
 def select_quality(docs: DataFrame, ratings: DataFrame, least: float = 0.5, id_col: str = "doc_id",

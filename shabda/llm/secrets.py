@@ -53,9 +53,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def _other_tokens(text: str, spans: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
-    return [(m.start(), m.end(), "code" if len(m[0]) >= 16 and _DIGIT.search(m[0]) else "word", m[0])
-            for m in _TOKEN.finditer(text)
-            if not spans or not any(s < m.end() and m.start() < e for s, e, _, _ in spans)]
+    """Tokens that no span touches. Spans must be sorted by start; both lists are walked once."""
+    found, taken, i = [], 0, 0
+    for m in _TOKEN.finditer(text):
+        start, end = m.span()
+        while i < len(spans) and spans[i][0] < end:
+            taken, i = max(taken, spans[i][1]), i + 1
+        if taken <= start:
+            found.append((start, end, "code" if end - start >= 16 and _DIGIT.search(m[0]) else "word", m[0]))
+    return found
 
 
 def _half(token: str) -> int:

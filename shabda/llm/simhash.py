@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shabda.llm.common import id_bytes, stored
+from shabda.llm.common import id_bytes, stored, unused_name
 from shabda.llm.components import connected_components
 
 BLOCKS = ((0, 11), (11, 22), (22, 33), (33, 44), (44, 54), (54, 64))
@@ -200,8 +200,14 @@ def without_near_copies(docs: DataFrame, width: int = 3, max_bits: int = 3, id_c
                         text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each near-duplicate group: that with the smallest id.
 
-    Of rows that repeat this id one stays. Rows without an id cannot be chosen and are left out.
+    Rows are told apart by themselves, not by their ids: those that repeat an id stay unless their
+    texts are near copies, and those without an id stay if no row of their group has one. An empty
+    table stays empty; all columns stay, whatever their names.
     """
-    groups = simhash_near_dedup(docs, width, max_bits, id_col, text_col)
-    chosen = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(chosen, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    row = unused_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = simhash_near_dedup(numbered, width, max_bits, row, text_col)
+    first = F.struct(F.col(id_col).isNull().alias("lacks_id"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    chosen = (groups.select(row, "component_id").join(numbered.select(F.col(id_col), row), row)
+              .groupBy("component_id").agg(F.min(first).alias("first")).select(F.col("first.row").alias(row)))
+    return numbered.join(chosen, row, "left_semi").select(*docs.columns)

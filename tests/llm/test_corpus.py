@@ -5,6 +5,7 @@ All texts, credentials and ratings are made up for the tests.
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,27 @@ def test_benchmark_items_are_found_reworded(spark):
     assert benchmarks.benchmark_matches(table(spark, []), bench).count() == 0
 
 
+def test_rare_words_lead_to_every_window_that_could_match():
+    rng = np.random.default_rng(8)
+    items = [rng.integers(1, 60, n).tolist() for n in (3, 9, 17, 40, 40)]
+    words = rng.integers(0, 60, 4_000).astype(np.int32)
+    words[rng.random(4_000) < 0.3] = 0
+    for i in range(0, 3_500, 300):  # copies with gaps
+        item = items[i // 300 % 5]
+        words[i + 5:i + 5 + len(item)] = np.where(rng.random(len(item)) < 0.25, 0, item)
+    rare = benchmarks.RareWords(items, rng.random(61), 0.7)
+    found = set(zip(*(x.tolist() for x in rare.windows(words))))
+    matches = 0
+    for i, item in enumerate(items):
+        for start in range(500):
+            size = -(-len(item) // 8)
+            around = words[max(start - 2, 0) * 8:(start + size + 2) * 8].tolist()
+            if benchmarks.common_subsequence(item, around) >= 0.7 * len(item) - 1e-6:
+                matches += 1
+                assert (start, i) in found
+    assert matches > 30 and len(found) < 2_500
+
+
 def test_mixture_reaches_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, words(rng, 100, "abdg" if i % 4 else "kuvz")) for i in range(400)] + [(900, None), (901, ""), (5, None)]
