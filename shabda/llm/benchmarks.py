@@ -3,8 +3,8 @@
 Texts become sequences of the benchmark's own words; others only keep their place. A randomised
 singular value decomposition of TF-IDF passages, those of the corpus and of the benchmark with
 equal weight, gives each word a place in a latent space. Windows as long as an item are compared
-with it by cosine there, if they hold one of its rare words: whatever repeats most of an item
-repeats one of those. Each candidate must then repeat most of the item's words in order, by
+with it by cosine there, if they hold some of its rare words: whatever repeats most of an item
+repeats some of those. Each candidate must then repeat most of the item's words in order, by
 longest common subsequence, and most of its answer: the words of its last sentence.
 """
 
@@ -25,6 +25,7 @@ from shabda.llm.common import id_bytes, stored
 BLOCK = 8        # windows start at every such word
 PASSAGE = 4      # blocks of a passage in the decomposition
 RANK = 96        # fewer dimensions let through many more windows that only share a topic
+VOTES = 4        # rare words of an item that a window must hold, or all that it must repeat if fewer
 PIECE = 1 << 15  # words of a text handled at once
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _SENTENCE = re.compile(rb"(?<=[.?!:])\s+")
@@ -69,42 +70,36 @@ class Benchmark:
 class RareWords:
     """For each word the items of which it is a rare one.
 
-    Whoever leaves out fewer than ``missing(n)`` of an item's n words repeats at least one of its
-    ``missing(n)`` rarest.
+    Whoever repeats m of an item's n words repeats at least v of its n - m + v rarest. Windows in
+    or next to which v such words stand are all that can match, and few others.
     """
 
     def __init__(self, items: list[list[int]], rarity: np.ndarray, least_share: float):
-        pairs = set()
+        pairs, votes = set(), []
         for i, words in enumerate(items):
-            missing = len(words) - int(np.ceil(least_share * len(words) - 1e-6)) + 1
-            pairs |= {(word, i) for word in sorted(words, key=lambda w: (-rarity[w], w))[:missing]}
+            repeated = int(np.ceil(least_share * len(words) - 1e-6))
+            votes.append(max(min(VOTES, repeated), 1))
+            rarest = sorted(words, key=lambda w: (-rarity[w], w))[:len(words) - repeated + votes[-1]]
+            pairs |= {(word, i) for word in rarest}
         word, self.item = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
         self.first = np.searchsorted(word, np.arange(len(rarity) + 1))
-        self.size = np.array([-(-len(words) // BLOCK) for words in items])
+        self.size = np.array([-(-len(words) // BLOCK) for words in items], np.int64)
+        self.votes = np.array(votes, np.int64)
 
     def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(first block, item) of the windows in or next to which a rare word of the item stands."""
+        """(first block, item) of the windows in or next to which enough rare words of the item stand."""
         many = self.first[words + 1] - self.first[words]
         places = np.flatnonzero(many)
         many = many[places]
         item = self.item[np.repeat(self.first[words[places]] - (np.cumsum(many) - many), many) + np.arange(many.sum())]
         # A window is searched with two blocks before and after it.
-        back = self.size[item] + 1
-        starts = np.repeat(np.repeat(places // BLOCK, many) - back, back + 3)
-        starts += np.arange(len(starts)) - np.repeat(np.cumsum(back + 3) - (back + 3), back + 3)
-        pairs = np.stack([starts, np.repeat(item, back + 3)])
-        return tuple(np.unique(pairs[:, (starts >= 0) & (starts < len(words) // BLOCK)], axis=1))
-
-
-def blocks(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Sum of the word vectors in each block of a text."""
-    out = np.zeros((-(-len(words) // BLOCK), vectors.shape[1]))
-    known = np.flatnonzero(words)
-    if len(known):
-        block = known // BLOCK
-        first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-        out[block[first]] = np.add.reduceat(vectors[words[known]], first, axis=0)
-    return out
+        span = self.size[item] + 4
+        starts = np.repeat(np.repeat(places // BLOCK, many) + 3 - np.cumsum(span), span) + np.arange(span.sum())
+        inside = (starts >= 0) & (starts < len(words) // BLOCK)
+        window, votes = np.unique((starts * len(self.size) + np.repeat(item, span))[inside], return_counts=True)
+        start, item = np.divmod(window, max(len(self.size), 1))
+        enough = votes >= self.votes[item]
+        return start[enough], item[enough]
 
 
 def chunks(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -229,21 +224,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_cosine: float
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, begins, ends, words in chunks(batches, 2 * bench.longest):
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            sums = np.concatenate([np.zeros((1, vectors.shape[1])), np.cumsum(blocks(words, vectors), axis=0)])
-            start, member = rare.windows(words)
-            window = (sums[np.minimum(start + rare.size[member], len(sums) - 1)] - sums[start]).astype(np.float32)
-            near = np.einsum("ij,ij->i", window, wanted[member]) / np.maximum(np.linalg.norm(window, axis=1), 1e-6)
-            for at in np.flatnonzero(near >= least_cosine).tolist():
-                item, text, answer = bench.items[member[at]]
-                size = int(rare.size[member[at]])
-                place = int(start[at]) * BLOCK
+            for start, member in zip(*(x.tolist() for x in rare.windows(words))):
+                place, size = start * BLOCK, int(rare.size[member])
+                window = vectors[words[place:place + size * BLOCK]].sum(axis=0)
+                near = float(window @ wanted[member]) / max(float(np.linalg.norm(window)), 1e-6)
+                if near < least_cosine:
+                    continue
+                item, text, answer = bench.items[member]
                 row = np.searchsorted(begins, place, "right") - 1
                 around = words[max(place - 2 * BLOCK, begins[row]):min(place + (size + 2) * BLOCK, ends[row])].tolist()
                 least = least_share * len(text) - 1e-6
                 key, share = int(keys[row]), common_subsequence(text, around, least) / len(text)
                 if (share >= least_share and 2 * common_subsequence(answer, around) >= len(answer)
                         and share > found.get((key, item), (0, 0))[1]):
-                    found[key, item] = float(near[at]), share
+                    found[key, item] = near, share
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[i] for k in found], pa.int64()) for i in (0, 1)]
                 + [pa.array([v[i] for v in found.values()], pa.float64()) for i in (0, 1)],

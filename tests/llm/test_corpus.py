@@ -81,7 +81,7 @@ def test_rare_words_lead_to_every_window_that_could_match():
             if benchmarks.common_subsequence(item, around) >= 0.7 * len(item) - 1e-6:
                 matches += 1
                 assert (start, i) in found
-    assert matches > 30 and len(found) < 2_500
+    assert matches > 30 and len(found) < 1_000
 
 
 def test_mixture_reaches_its_targets(spark):
