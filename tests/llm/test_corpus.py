@@ -65,13 +65,13 @@ def test_benchmark_items_are_found_reworded(spark):
 
 def test_rare_words_lead_to_every_window_that_could_match():
     rng = np.random.default_rng(8)
-    items = [rng.integers(1, 60, n).tolist() for n in (3, 9, 17, 40, 40)]
-    words = rng.integers(0, 60, 4_000).astype(np.int32)
+    items = [rng.integers(1, 400, n).tolist() for n in (3, 9, 17, 40, 40)]
+    words = rng.integers(0, 400, 4_000).astype(np.int32)
     words[rng.random(4_000) < 0.3] = 0
     for i in range(0, 3_500, 300):  # copies with gaps
         item = items[i // 300 % 5]
         words[i + 5:i + 5 + len(item)] = np.where(rng.random(len(item)) < 0.25, 0, item)
-    rare = benchmarks.RareWords(items, rng.random(61), 0.7)
+    rare = benchmarks.RareWords(items, rng.random(401), 0.7)
     found = set(zip(*(x.tolist() for x in rare.windows(words))))
     matches = 0
     for i, item in enumerate(items):
