@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shabda.plans import (chat_jobs, cleaning_jobs, corpus_jobs, feature_jobs, feed_jobs,
+from shabda.plans import (chat_jobs, cleaning_jobs, corpus_jobs, evaluation_jobs, feature_jobs, feed_jobs,
                           hate_nb_jobs, logistic_jobs, moderation_jobs)
 from shabda.streaming import chat_streams, tweet_streams
 
@@ -80,6 +80,8 @@ JOBS: dict[str, Job] = {
     "nb_model_selection": moderation_jobs.nb_model_selection,
     "annotation_queue": moderation_jobs.annotation_queue,
     "hate_explanations": moderation_jobs.hate_explanations,
+    "model_report_intervals": evaluation_jobs.model_report_intervals,
+    "hate_probability_calibration": evaluation_jobs.hate_probability_calibration,
     # Chat
     "drop_blank_messages": chat_jobs.drop_blank_messages,
     "cut_at_exit": chat_jobs.cut_at_exit,
@@ -94,6 +96,7 @@ JOBS: dict[str, Job] = {
     # Checks and sketches
     "corpus_profile": corpus_jobs.corpus_profile,
     "split_leakage": corpus_jobs.split_leakage,
+    "near_copy_leakage": corpus_jobs.near_copy_leakage,
     "conflicting_labels": corpus_jobs.conflicting_labels,
     "label_noise_audit": corpus_jobs.label_noise_audit,
     "late_arrival_report": feed_jobs.late_arrival_report,
@@ -104,6 +107,8 @@ JOBS: dict[str, Job] = {
     "score_tweet_stream": tweet_streams.score_tweet_stream,
     "tweet_stream_dedup": tweet_streams.tweet_stream_dedup,
     "tweet_stream_hourly_hate": tweet_streams.tweet_stream_hourly_hate,
+    "account_posting_sessions": tweet_streams.account_posting_sessions,
+    "chat_page_live_replies": chat_streams.chat_page_live_replies,
     "chat_page_stream": chat_streams.chat_page_stream,
     "score_message_stream": chat_streams.score_message_stream,
     "chat_stream_cut_at_exit": chat_streams.chat_stream_cut_at_exit,

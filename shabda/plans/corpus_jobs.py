@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shabda.functions.text import clean_devanagari
 from shabda.operators import profiling
 from shabda.operators.labels import fit_labels, label_dictionary_frame, label_text
+from shabda.operators.near_copies import nearly_equal
 from shabda.plans.cleaning_jobs import devanagari_sql, trim_sql
 from shabda.plans.models import emotion_training, hate_nb_training
+from shabda.session import checkpoint_root
 from shabda.sources import corpus as cp
 from shabda.sources import tables as tb
 
@@ -83,11 +85,24 @@ def _cleaned_training(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_devanagari("text").alias("clean_text"), "label")
 
 
+def _cleaned_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tb.hate_posts(spark, data_dir).filter(F.col("split").isin("valid", "test")).select(
+        "post_id", "split", "label", clean_devanagari("text").alias("clean_text"))
+
+
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out posts whose cleaned text also occurs among the training texts."""
-    held = tb.hate_posts(spark, data_dir).filter(F.col("split").isin("valid", "test")).select(
-        "post_id", "split", "label", clean_devanagari("text").alias("clean_text"))
-    return profiling.split_leakage(held, _cleaned_training(spark, data_dir))
+    return profiling.split_leakage(_cleaned_held_out(spark, data_dir), _cleaned_training(spark, data_dir))
+
+
+def near_copy_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out posts whose cleaned text is nearly that of a training text, with that text."""
+    checkpoint_root(spark)
+    held = _cleaned_held_out(spark, data_dir)
+    training = _cleaned_training(spark, data_dir).select(F.col("clean_text").alias("text"))
+    found = nearly_equal(held.select(F.col("clean_text").alias("text")), training)
+    return held.join(found.withColumnRenamed("text", "clean_text"), "clean_text").select(
+        "post_id", "split", "label", "clean_text", F.col("match").alias("train_text"), "similarity")
 
 
 def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:

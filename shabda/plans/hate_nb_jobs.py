@@ -381,3 +381,13 @@ SELECT time_bucket(INTERVAL 1 HOUR, posted_at, 'UTC') AS window_start, count(*):
 FROM tweet_scores GROUP BY window_start"""
 TWEET_STREAM_DEDUP_SQL = """SELECT DISTINCT tweet_id, author_id, posted_at, received_at, split, tweet
 FROM raw_tweets"""
+ACCOUNT_POSTING_SESSIONS_SQL = f"""WITH {TWEET_SCORES_CTE},
+spaced AS (
+    SELECT author_id, posted_at, tweet_id, label,
+           posted_at - lag(posted_at) OVER (PARTITION BY author_id ORDER BY posted_at, tweet_id) > INTERVAL 30 MINUTE AS paused
+    FROM tweet_scores),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE paused) OVER (PARTITION BY author_id ORDER BY posted_at, tweet_id) AS session FROM spaced)
+SELECT author_id, min(posted_at) AS session_start, max(posted_at) AS session_end, count(*)::BIGINT AS n_tweets,
+       count(*) FILTER (WHERE label = 'HOF')::BIGINT AS n_hof
+FROM numbered GROUP BY author_id, session"""

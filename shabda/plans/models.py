@@ -95,20 +95,29 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_path(spark, "models", f"{MODEL_FORMAT}-{key}", name)
 
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of what is saved below a path."""
+    found = matching(spark, f"{path}/*/{COMPLETE_MARKER}")
+    return found[-1].rsplit("/", 1)[0] if found else None
+
+
+def save_version(spark: SparkSession, path: str, save: Callable[[str], None]) -> None:
+    """Save a new version below a path; readers see it once it is complete."""
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    save(version)
+    touch(spark, f"{version}/{COMPLETE_MARKER}")
+
+
 def saved_model(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Folder of the newest complete model for these inputs."""
-    found = matching(spark, f"{model_path(spark, data_dir, name)}/*/{COMPLETE_MARKER}")
-    return found[-1].rsplit("/", 1)[0] if found else None
+    return newest_version(spark, model_path(spark, data_dir, name))
 
 
 def train_model(spark: SparkSession, data_dir: str, name: str):
     """Train a model from the tables and save it; returns the in-memory model."""
-    recipe = RECIPES[name]
-    model = recipe.fit(spark, data_dir)
+    model = RECIPES[name].fit(spark, data_dir)
     path = model_path(spark, data_dir, name)
-    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    model.save(spark, version)
-    touch(spark, f"{version}/{COMPLETE_MARKER}")
+    save_version(spark, path, lambda version: model.save(spark, version))
     _LOADED[path] = model
     return model
 

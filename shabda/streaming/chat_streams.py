@@ -12,16 +12,20 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shabda.operators import messages as msg
 from shabda.plans.chat_jobs import page_replies
+from shabda.plans.hate_nb_jobs import HOF
 from shabda.plans.logistic_jobs import score_with_both
 from shabda.plans.models import EMOTION_LR, HATE_LR, load_models
 from shabda.session import fresh_work_path
 from shabda.sources import tables as tb
 from shabda.streaming.feeds import deduplicate, keyed_state, parquet_stream, run_to_files, wait
 
+MODEL_TAGS = HATE_TAG, ANGER_TAG, HAPPINESS_TAG, FALLBACK_TAG = "hate", "anger", "happiness", "fallback"
+
 
 def run_page_replies(spark: SparkSession, rules: list[msg.ReplyRule], source: str, output: str,
                      checkpoint: str, max_files_per_trigger: int | None = None) -> None:
@@ -41,6 +45,25 @@ def run_message_scoring(spark: SparkSession, emotion, hate, source: str, output:
                       output, checkpoint))
 
 
+def replies_by_tag(rules: DataFrame) -> dict[str, str]:
+    """The reply of each tag a model can give, from its first rule by priority and id."""
+    first = F.min_by("reply", F.struct("priority", "rule_id"))
+    return {r.tag: r.reply for r in rules.filter(F.col("tag").isin(*MODEL_TAGS)).groupBy("tag").agg(first.alias("reply")).collect()}
+
+
+def run_live_replies(spark: SparkSession, emotion, hate, replies: dict[str, str], source: str, output: str,
+                     checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """The chat page with the two models in place of keyword rules: tag and answer each message."""
+    stream = parquet_stream(spark, source, tb.CHAT_MESSAGES_SCHEMA, max_files_per_trigger)
+    deduped = deduplicate(stream, ["session_id", "seq"]).withColumn("message", F.col("text"))
+    scored = score_with_both(emotion, hate, msg.page_submissions(deduped, "message"), "text")
+    tag = (F.when(F.col("hate") == HOF, HATE_TAG).when(F.col("emotion") == "-1", ANGER_TAG)
+           .when(F.col("emotion") == "1", HAPPINESS_TAG).otherwise(FALLBACK_TAG))
+    reply = F.coalesce(*[F.when(F.col("tag") == t, F.lit(replies.get(t)).cast("string")) for t in MODEL_TAGS])
+    answered = scored.withColumn("tag", tag).select("session_id", "seq", "message", "tag", reply.alias("reply"))
+    wait(run_to_files(answered, output, checkpoint))
+
+
 class UntilStop(StatefulProcessor):
     """Keeps each session's first stop so far and passes on its messages up to that one."""
 
@@ -101,6 +124,16 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+def chat_page_live_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat page's feed answered by the saved emotion and hate models."""
+    emotion, hate = load_models(spark, data_dir, (EMOTION_LR, HATE_LR))
+    replies = replies_by_tag(tb.reply_rules(spark, data_dir))
+    run = fresh_work_path(spark, "chat_page_live_replies")
+    run_live_replies(spark, emotion, hate, replies, tb.table_path(data_dir, tb.CHAT_MESSAGES), f"{run}/table",
+                     f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/table")
+
+
 def chat_stream_cut_at_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's messages before its first 'exit', from the feed as a stream."""
     run = fresh_work_path(spark, "chat_stream_cut_at_exit")

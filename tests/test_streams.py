@@ -99,6 +99,25 @@ def _msg(session, seq, minute, text):
     return (session, seq, T0 + dt.timedelta(minutes=minute), text)
 
 
+def test_posting_sessions_join_when_a_late_tweet_fills_the_pause(spark, scratch, tiny_model):
+    day = 24 * 60
+    files = [[_tweet(1, 0, 1, "राग"), _tweet(2, 30, 1, None), _tweet(3, 61, 1, "घर"), _tweet(4, 0, 1, "घर", author=2)],
+             [_tweet(5, 120, 1, "राग वाईट"), _tweet(2, 30, 1, None), _tweet(6, 5 * day, 1, "घर")],
+             [_tweet(7, 91, 4 * day, "घर"), _tweet(5, 120, 1, "राग वाईट")]]  # 7 joins 3 and 5
+    out, cp = f"{scratch}/spans", f"{scratch}/cp"
+
+    def sessions(upto):
+        _write(spark, files[upto], tb.RAW_TWEETS_SCHEMA, f"{scratch}/source", f"part-{upto}")
+        tweet_streams.run_posting_spans(spark, tiny_model, f"{scratch}/source", out, cp)
+        rows = tweet_streams.read_posting_sessions(spark, out).collect()
+        return sorted((r.author_id, (r.session_start - T0).total_seconds() / 60, (r.session_end - T0).total_seconds() / 60,
+                       r.n_tweets) for r in rows)
+
+    assert sessions(0) == [(1, 0, 30, 2), (1, 61, 61, 1), (2, 0, 0, 1)]  # a pause of 30 minutes goes on, 31 does not
+    assert sessions(1) == [(1, 0, 30, 2), (1, 61, 61, 1), (1, 120, 120, 1), (1, 5 * day, 5 * day, 1), (2, 0, 0, 1)]
+    assert sessions(2) == [(1, 0, 30, 2), (1, 61, 120, 3), (1, 5 * day, 5 * day, 1), (2, 0, 0, 1)]
+
+
 CHAT_FILES = [
     # Session 1: seq 3 arrives before seq 2; seq 4 is the stop.
     [_msg(1, 1, 0, "hi hate"), _msg(1, 3, 2, "happy"), _msg(2, 1, 0, " exit")],
@@ -159,3 +178,29 @@ def test_message_scoring_stream_equals_batch(spark, scratch):
     expected = sorted(tuple(r) for r in batch.select("session_id", "seq", "clean", "emotion", "hate").collect())
     assert streamed == expected
     assert len(streamed) == _all_messages(spark).count()
+
+
+def test_live_replies_follow_the_models(spark, scratch):
+    emotion = fit_logistic(spark.createDataFrame(
+        [("happy day", 1), ("angry hate", -1), ("ok day", 0), ("hate hate", -1), ("happy", 1), ("ok", 0)],
+        "text string, label int"), "text")
+    hate = fit_logistic(spark.createDataFrame(
+        [("hate hate", "HOF"), ("hate", "HOF"), ("happy day", "NOT"), ("ok", "NOT")], "text string, label string"), "text")
+    rules = spark.createDataFrame(
+        [(5, 2, "x", "hate", "late"), (4, 1, "y", "hate", "second"), (3, 1, "z", "hate", "first"), (1, 1, "w", "anger", "calm"),
+         (2, 9, None, "fallback", "hm"), (6, 1, "v", "other", "never")],
+        "rule_id int, priority int, keyword string, tag string, reply string")
+    replies = chat_streams.replies_by_tag(rules)
+    assert replies == {"hate": "first", "anger": "calm", "fallback": "hm"}
+    out, cp = f"{scratch}/live", f"{scratch}/cp"
+    _feed_in_steps(spark, scratch, CHAT_FILES, tb.CHAT_MESSAGES_SCHEMA,
+                   lambda src: chat_streams.run_live_replies(spark, emotion, hate, replies, src, out, cp))
+    labels = {(r.session_id, r.seq): (r.hate, r.emotion) for r in
+              score_with_both(emotion, hate, _all_messages(spark), "text").collect()}
+    asked = {(r.session_id, r.seq): r.text for r in msg.page_submissions(_all_messages(spark)).collect()}
+    rows = spark.read.parquet(out).collect()
+    assert {(r.session_id, r.seq): r.message for r in rows} == asked and len(rows) == len(asked)
+    for r in rows:
+        is_hate, mood = labels[r.session_id, r.seq]
+        tag = "hate" if is_hate == "HOF" else {"-1": "anger", "1": "happiness"}.get(mood, "fallback")
+        assert (r.tag, r.reply) == (tag, replies.get(tag))
