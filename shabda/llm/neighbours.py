@@ -111,14 +111,15 @@ class Router:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec_id",
-                       vector_col: str = "embedding") -> DataFrame:
+                       vector_col: str = "embedding", part_rows: int = PART_ROWS) -> DataFrame:
     """The ``k`` rows of greatest cosine for every row for which ``is_query`` holds.
 
     Columns: ``query_id``, ``rank`` from 1, id, ``score``, the cosine in double precision. The
     query's own id is left out; equal scores go to the smaller id; with fewer candidates all are
     returned. Vectors that are missing, all zero, or hold missing or non-finite components take no
     part. Repeated ids with equal vectors count once. An empty table gives an empty result. All
-    usable vectors must have the same length.
+    usable vectors must have the same length. ``part_rows`` is about how many distinct vectors a
+    part gets; there are always two parts at least.
     """
     rows = vectors.filter(usable(vector_col)).select(
         F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"), is_query.alias("asks")).distinct()
@@ -136,8 +137,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, id_co
         return vectors.sparkSession.createDataFrame([], schema)
     sample = groups.orderBy(F.xxhash64("node"), "node").select("v").limit(SAMPLE).toArrow()
     sample = _unit(_matrix(sample["v"].combine_chunks()))
-    n_parts = max(1, min(round(total / PART_ROWS), len(sample) // LEAST_SAMPLED))
-    router = Router(sample, n_parts) if n_parts > 1 else None
+    n_parts = min(total, max(2, min(round(total / part_rows), len(sample) // LEAST_SAMPLED)))
+    router = Router(sample, n_parts) if n_parts > 1 else None  # a single vector has no neighbour to learn from
 
     def place(visits: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
