@@ -88,7 +88,9 @@ def explain_label(model: NaiveBayesTextModel, rows: DataFrame, key: str, text_co
     weighted = model.featurize(rows.select(key, text_col), text_col, prefix="")
     scores = model.scores("term_ids", "weights")
     ahead = scores[code] >= scores[other_code] if code < other_code else scores[code] > scores[other_code]
-    labelled = weighted.filter(ahead).select(key, "term_ids", "weights").dropDuplicates([key])
+    # A filter would move below the weights and compute them anew for each use; an empty row of explode does not.
+    vector = F.explode(F.when(ahead, F.array(F.struct("term_ids", "weights")))).alias("_vector")
+    labelled = weighted.select(key, vector).select(key, "_vector.*").dropDuplicates([key])
     margins = double_array([a - b for a, b in zip(model.theta[code], model.theta[other_code])])
     parts = F.zip_with("term_ids", "weights", lambda i, x: F.struct(
         i.alias("term_id"), (x * F.element_at(margins, i + 1)).alias("contribution")))

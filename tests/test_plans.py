@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from shabda.operators.features import FeatureSpec
 from shabda.operators.logistic import fit_logistic
 from shabda.operators.naive_bayes import fit_naive_bayes
+from shabda.plans.moderation_jobs import explain_label
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -46,3 +47,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, scratch):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(split), EqualTo(split,valid)]" in plan
     assert "ReadSchema: struct<post_id:bigint,split:string>" in plan
+
+
+def test_scoring_cleans_and_splits_each_text_once(spark, scratch):
+    train = spark.createDataFrame(TRAIN, "text string, label string")
+    model = fit_naive_bayes(train, "text", "label", FeatureSpec("basic", ngram_max=3, max_features=100))
+    path = f"{scratch}/docs"
+    spark.createDataFrame([(i, t) for i, (t, _) in enumerate(TRAIN)], "id long, text string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    for scored in (model.transform(docs, "text"), explain_label(model, docs, "id", "text", "HOF", "NOT")):
+        plan = scored._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1
+        assert plan.count("UDF(") == 1
