@@ -5,9 +5,10 @@ The objective is the summed log-loss plus half the squared L2 norm of the weight
 
     minimise  sum_d logloss(d) + ||W||^2 / 2
 
-Newton's method with conjugate gradients works on this summed loss without scaling features.
-Each pass over the data computes one vector for each partition and adds them up as a tree, so
-the driver receives a single vector. Two classes use one weight vector, that of the second
+Newton's method with conjugate gradients works on this summed loss. It measures each weight in
+units of the curvature that the training rows give it, as frequent terms would otherwise slow it
+down the more, the more rows there are; the minimum stays where it is. Each pass over the data
+computes one vector for each partition and adds them up as a tree. Two classes use one weight vector, that of the second
 class; more use softmax, whose intercepts sum to zero.
 
 Features are built with built-in stages only - ``CountVectorizerModel`` from the fixed
@@ -167,22 +168,34 @@ class _Block:
         pull = chance * self.scores(v)
         return self.spread(pull - chance * pull.sum(axis=1, keepdims=True), x.shape[1]).ravel()
 
+    def squares(self, terms: int) -> np.ndarray:
+        """Sum of the squared values by weight."""
+        return np.append(np.bincount(self.column, self.value ** 2, terms), len(self.label))
+
+
+def _total(vectors: RDD) -> np.ndarray:
+    """The sum of all vectors, added up as a tree."""
+    return vectors.treeReduce(np.add)
+
 
 def minimise(blocks: RDD, classes: int, terms: int, c: float = 1.0) -> np.ndarray:
     """Weights by class (one row if there are two) and term, the intercept last."""
     shape = (1 if classes == 2 else classes, terms + 1)
     penalty = np.append(np.full(terms, 1 / c), 0.0)
+    # Square root of the curvature by weight where all classes are equally likely.
+    unit = np.sqrt(_total(blocks.map(lambda b: b.squares(terms))) * (classes - 1) / classes ** 2 + penalty)
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        x = flat.reshape(shape)
-        total = blocks.map(lambda b: b.slope(x)).treeReduce(np.add)
-        return total[0] + 0.5 * (penalty * x ** 2).sum(), total[1:] + (penalty * x).ravel()
+        x = flat.reshape(shape) / unit
+        total = _total(blocks.map(lambda b: b.slope(x)))
+        return total[0] + 0.5 * (penalty * x ** 2).sum(), ((total[1:].reshape(shape) + penalty * x) / unit).ravel()
 
     def curvature(flat: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        x, v = flat.reshape(shape), direction.reshape(shape)
-        return blocks.map(lambda b: b.bend(x, v)).treeReduce(np.add) + (penalty * v).ravel()
+        x, v = flat.reshape(shape) / unit, direction.reshape(shape) / unit
+        return ((_total(blocks.map(lambda b: b.bend(x, v))).reshape(shape) + penalty * v) / unit).ravel()
 
-    return newton_cg(loss, curvature, np.zeros(shape).ravel(), TOLERANCE)[0].reshape(shape)
+    tolerance = np.broadcast_to(TOLERANCE / unit, shape).ravel()
+    return newton_cg(loss, curvature, np.zeros(shape).ravel(), tolerance)[0].reshape(shape) / unit
 
 
 def _classifier(spark: SparkSession, weights: np.ndarray, classes: int) -> LogisticRegressionModel:

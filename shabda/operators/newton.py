@@ -13,17 +13,18 @@ class NotConverged(RuntimeError):
 
 def newton_cg(loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
               curvature: Callable[[np.ndarray, np.ndarray], np.ndarray],
-              start: np.ndarray, tolerance: float, max_passes: int = 400) -> tuple[np.ndarray, int]:
+              start: np.ndarray, tolerance: float | np.ndarray, max_passes: int = 400) -> tuple[np.ndarray, int]:
     """The minimiser of a smooth convex loss, and the number of passes over the data.
 
     ``loss(x)`` returns the value and the gradient, ``curvature(x, v)`` the product of the
     Hessian at ``x`` with ``v``; each call is one pass. The fit ends when every component of the
-    gradient is at most ``tolerance`` and fails if ``max_passes`` do not get there.
+    gradient is at most ``tolerance`` (one value, or one for each) and fails if ``max_passes`` do
+    not get there.
     """
     x = start
     value, slope = loss(x)
     passes, first = 1, np.linalg.norm(slope)
-    while np.abs(slope).max() > tolerance:
+    while (np.abs(slope) > tolerance).any():
         size = np.linalg.norm(slope)
         step, rest = np.zeros_like(x), -slope
         direction, left = rest, rest @ rest

@@ -12,7 +12,7 @@ from pyspark.ml.linalg import SparseVector
 from shabda.functions.tokens import tokenize, word_ngrams
 from shabda.operators.features import FeatureSpec, Vocabulary, term_stats, top_k_vocabulary
 from shabda.operators.labels import fit_labels
-from shabda.operators.logistic import LogisticTextModel, fit_logistic
+from shabda.operators.logistic import LogisticTextModel, _Block, fit_logistic, minimise
 from shabda.operators.naive_bayes import NaiveBayesTextModel, fit_naive_bayes
 
 # Latin text keeps the arithmetic readable; the basic profile leaves it unchanged.
@@ -230,3 +230,14 @@ def test_term_stats_random(spark, docs):
     df = spark.createDataFrame([(d,) for d in docs], "terms array<string>")
     want = {t: (sum(t in d for d in docs), sum(d.count(t) for d in docs)) for t in {t for d in docs for t in d}}
     assert {r.term: (r.df, r.cf) for r in term_stats(df).collect()} == want
+
+
+def test_logistic_converges_where_rows_outweigh_the_penalty(spark):
+    rng = np.random.default_rng(5)
+    rows, terms = 3000, 400
+    column = np.minimum(rng.zipf(1.3, rows * 12) - 1, terms - 1)
+    block = _Block(rng.integers(0, 3, rows), np.repeat(np.arange(rows), 12), column, rng.uniform(0.05, 0.5, len(column)))
+    x = minimise(spark.sparkContext.parallelize([block], 1), 3, terms, c=1000)
+    slope = block.slope(x)[1:].reshape(x.shape) + np.append(np.full(terms, 1e-3), 0) * x
+    assert np.abs(slope).max() <= 1.1e-6
+    assert abs(x[:, -1].sum()) < 1e-6
