@@ -8,7 +8,8 @@ The objective is the summed log-loss plus half the squared L2 norm of the weight
 Newton's method with conjugate gradients works on this summed loss. It measures each weight in
 units of the curvature that the training rows give it, as frequent terms would otherwise slow it
 down the more, the more rows there are; the minimum stays where it is. Each pass over the data
-computes one vector for each partition and adds them up as a tree. Two classes use one weight vector, that of the second
+computes one vector for each partition and adds them up in a task, so the driver receives a
+single vector. Two classes use one weight vector, that of the second
 class; more use softmax, whose intercepts sum to zero.
 
 Features are built with built-in stages only - ``CountVectorizerModel`` from the fixed
@@ -174,8 +175,8 @@ class _Block:
 
 
 def _total(vectors: RDD) -> np.ndarray:
-    """The sum of all vectors, added up as a tree."""
-    return vectors.treeReduce(np.add)
+    """The sum of all vectors, added up before it reaches the driver."""
+    return vectors.map(lambda v: (0, v)).reduceByKey(np.add, 1).values().first()
 
 
 def minimise(blocks: RDD, classes: int, terms: int, c: float = 1.0) -> np.ndarray:

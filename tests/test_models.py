@@ -12,7 +12,7 @@ from pyspark.ml.linalg import SparseVector
 from shabda.functions.tokens import tokenize, word_ngrams
 from shabda.operators.features import FeatureSpec, Vocabulary, term_stats, top_k_vocabulary
 from shabda.operators.labels import fit_labels
-from shabda.operators.logistic import LogisticTextModel, _Block, fit_logistic, minimise
+from shabda.operators.logistic import LogisticTextModel, _Block, _total, fit_logistic, minimise
 from shabda.operators.naive_bayes import NaiveBayesTextModel, fit_naive_bayes
 
 # Latin text keeps the arithmetic readable; the basic profile leaves it unchanged.
@@ -241,3 +241,16 @@ def test_logistic_converges_where_rows_outweigh_the_penalty(spark):
     slope = block.slope(x)[1:].reshape(x.shape) + np.append(np.full(terms, 1e-3), 0) * x
     assert np.abs(slope).max() <= 1.1e-6
     assert abs(x[:, -1].sum()) < 1e-6
+
+
+def test_sums_reach_the_driver_as_one_vector(spark):
+    context = spark.sparkContext
+    vectors = context.parallelize([np.full(3, float(i)) for i in range(9)], 9)
+    context.setJobGroup("sum", "sum of vectors")
+    try:
+        assert _total(vectors).tolist() == [36.0] * 3
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("sum") for s in tracker.getJobInfo(job).stageIds]
+    assert tracker.getStageInfo(max(stages)).numTasks == 1
