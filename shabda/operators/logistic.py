@@ -7,7 +7,8 @@ The objective is the summed log-loss plus half the squared L2 norm of the weight
 
 Newton's method with conjugate gradients works on this summed loss. It measures each weight in
 units of the curvature that the training rows give it, as frequent terms would otherwise slow it
-down the more, the more rows there are; the minimum stays where it is. Each pass over the data
+down the more, the more rows there are; the minimum stays where it is. Where that is not enough, a
+sample of the rows estimates how the weights depend on each other. Each pass over the data
 computes one vector for each partition and adds them up in a task, so the driver receives a
 single vector. Two classes use one weight vector, that of the second
 class; more use softmax, whose intercepts sum to zero.
@@ -19,7 +20,7 @@ whole model is a ``PipelineModel`` that saves, reloads and scores batch or strea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +42,10 @@ from shabda.operators.persist import read_meta, write_meta
 
 # Largest gradient component of the summed loss at which a fit has converged.
 TOLERANCE = 1e-6
+# About as many rows estimate the curvature on the driver. They only choose the steps of a fit;
+# its loss, gradient and curvature come from all rows.
+SAMPLE_ROWS = 50_000
+PAIRS_AT_ONCE = 4_000_000    # products of a row's values added up at once
 
 _TERMS, _COUNTS, _TFIDF, _FEATURES = "_lr_terms", "_lr_counts", "_lr_tfidf", "_lr_features"
 _RAW, _PROB, _PRED = "_lr_raw", "_lr_probability", "_lr_prediction"
@@ -173,18 +178,84 @@ class _Block:
         """Sum of the squared values by weight."""
         return np.append(np.bincount(self.column, self.value ** 2, terms), len(self.label))
 
+    def some(self, share: float) -> _Block:
+        """A random share of the rows."""
+        kept = np.random.default_rng(len(self.label)).random(len(self.label)) < share
+        cells = kept[self.row]
+        return _Block(self.label[kept], (np.cumsum(kept) - 1)[self.row[cells]], self.column[cells], self.value[cells])
+
+    def add_products(self, total: np.ndarray, by_row: np.ndarray) -> None:
+        """Add every row's products of two values, times a factor by row, by both weights."""
+        n, last = len(self.label), len(total) - 1
+        row = np.append(self.row, np.arange(n))
+        order = np.argsort(row, kind="stable")
+        row, column = row[order], np.append(self.column, np.full(n, last))[order]
+        value = np.append(self.value, np.ones(n))[order]
+        sizes = np.bincount(row, minlength=n)
+        starts, sizes = (np.cumsum(sizes) - sizes)[row], sizes[row]
+        parts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS_AT_ONCE)) + 1
+        for at in np.split(np.arange(len(row)), parts):
+            a = np.repeat(at, sizes[at])
+            b = np.arange(len(a)) + np.repeat(starts[at] - np.cumsum(sizes[at]) + sizes[at], sizes[at])
+            np.add.at(total.reshape(-1), column[a] * len(total) + column[b],
+                      (by_row[row[a]] * value[a] * value[b]).astype(total.dtype))
+
 
 def _total(vectors: RDD) -> np.ndarray:
     """The sum of all vectors, added up before it reaches the driver."""
     return vectors.map(lambda v: (0, v)).reduceByKey(np.add, 1).values().first()
 
 
+def _inverse(lower: np.ndarray) -> np.ndarray:
+    """Inverse of a lower triangular matrix."""
+    half = len(lower) // 2
+    if half < 100:
+        return np.linalg.inv(lower)
+    inverse = np.zeros_like(lower)
+    inverse[:half, :half], inverse[half:, half:] = _inverse(lower[:half, :half]), _inverse(lower[half:, half:])
+    inverse[half:, :half] = -inverse[half:, half:] @ (lower[half:, :half] @ inverse[:half, :half])
+    return inverse
+
+
+def _undo_curvature(sample: list[_Block], share: float, x: np.ndarray, squares: np.ndarray,
+                    penalty: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Roughly the inverse of the Hessian at x, from a sample that holds a share of the rows.
+
+    Each class has a matrix of its own; several classes are tied by weights that sum to zero. Terms
+    that are rarer in the sample than among all rows get the missing curvature on the diagonal.
+    """
+    chances = [b.chances(x)[0] for b in sample]
+    missing = np.maximum(0, squares - sum(b.squares(len(squares) - 1) for b in sample) / share)
+    roots = []
+    for k in range(len(x)):
+        total = np.zeros((len(squares), len(squares)), np.float32)
+        by_row = [c[:, k] * (1 - c[:, k]) if len(x) == 1 else c[:, k] for c in chances]
+        for block, weight in zip(sample, by_row):
+            block.add_products(total, weight / share)
+        size = np.sqrt(total.diagonal() + missing * np.concatenate(by_row).mean() + penalty + 1e-9)
+        total /= size[:, None].astype(np.float32)
+        total /= size.astype(np.float32)
+        np.fill_diagonal(total, 1 + 1e-5)
+        roots.append((_inverse(np.linalg.cholesky(total)), size))
+
+    def undo(v: np.ndarray) -> np.ndarray:
+        if len(v) > 1:
+            v = v - v.mean(axis=0)
+        out = np.stack([(root.T @ (root @ (row / size).astype(np.float32))) / size for (root, size), row in zip(roots, v)])
+        return out - out.mean(axis=0) if len(v) > 1 else out
+
+    return undo
+
+
 def minimise(blocks: RDD, classes: int, terms: int, c: float = 1.0) -> np.ndarray:
     """Weights by class (one row if there are two) and term, the intercept last."""
     shape = (1 if classes == 2 else classes, terms + 1)
     penalty = np.append(np.full(terms, 1 / c), 0.0)
     # Square root of the curvature by weight where all classes are equally likely.
-    unit = np.sqrt(_total(blocks.map(lambda b: b.squares(terms))) * (classes - 1) / classes ** 2 + penalty)
+    squares = _total(blocks.map(lambda b: b.squares(terms)))
+    unit = np.sqrt(squares * (classes - 1) / classes ** 2 + penalty)
+    share = min(1.0, SAMPLE_ROWS / squares[-1])
+    sample: list[_Block] = []
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
         x = flat.reshape(shape) / unit
@@ -195,8 +266,14 @@ def minimise(blocks: RDD, classes: int, terms: int, c: float = 1.0) -> np.ndarra
         x, v = flat.reshape(shape) / unit, direction.reshape(shape) / unit
         return ((_total(blocks.map(lambda b: b.bend(x, v))).reshape(shape) + penalty * v) / unit).ravel()
 
+    def estimate(flat: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        if not sample:
+            sample.extend(blocks.map(lambda b: b.some(share)).collect())
+        undo = _undo_curvature(sample, share, flat.reshape(shape) / unit, squares, penalty)
+        return lambda v: (undo(v.reshape(shape) * unit) * unit).ravel()
+
     tolerance = np.broadcast_to(TOLERANCE / unit, shape).ravel()
-    return newton_cg(loss, curvature, np.zeros(shape).ravel(), tolerance)[0].reshape(shape) / unit
+    return newton_cg(loss, curvature, np.zeros(shape).ravel(), tolerance, estimate=estimate)[0].reshape(shape) / unit
 
 
 def _classifier(spark: SparkSession, weights: np.ndarray, classes: int) -> LogisticRegressionModel:

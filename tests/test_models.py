@@ -10,6 +10,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import SparseVector
 
 from shabda.functions.tokens import tokenize, word_ngrams
+from shabda.operators import logistic
 from shabda.operators.features import FeatureSpec, Vocabulary, term_stats, top_k_vocabulary
 from shabda.operators.labels import fit_labels
 from shabda.operators.logistic import LogisticTextModel, _Block, _total, fit_logistic, minimise
@@ -243,6 +244,18 @@ def test_logistic_converges_where_rows_outweigh_the_penalty(spark):
     assert abs(x[:, -1].sum()) < 1e-6
 
 
+def test_logistic_converges_where_the_penalty_hardly_counts(spark, monkeypatch):
+    """As on very large tables. All rows guide this fit, as they are few."""
+    monkeypatch.setattr(logistic, "PAIRS_AT_ONCE", 5000)
+    rng = np.random.default_rng(5)
+    rows, terms = 3000, 400
+    column = np.minimum(rng.zipf(1.3, rows * 12) - 1, terms - 1)
+    block = _Block(rng.integers(0, 3, rows), np.repeat(np.arange(rows), 12), column, rng.uniform(0.05, 0.5, len(column)))
+    x = minimise(spark.sparkContext.parallelize([block], 1), 3, terms, c=10_000)
+    slope = block.slope(x)[1:].reshape(x.shape) + np.append(np.full(terms, 1e-4), 0) * x
+    assert np.abs(slope).max() <= 1.1e-6
+
+
 def test_sums_reach_the_driver_as_one_vector(spark):
     context = spark.sparkContext
     vectors = context.parallelize([np.full(3, float(i)) for i in range(9)], 9)
