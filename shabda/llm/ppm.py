@@ -1,11 +1,12 @@
 """Language-model scores of texts by prediction by partial matching over bytes.
 
-The model spells a text word by word. Each byte is predicted from the longest known context
-of up to nine bytes that reaches back to the start of its word; a byte that the context has
+The model spells a text byte by byte, white space included. Each byte is predicted from the longest
+known context of up to five bytes before it, across words; a byte that the context has
 not seen costs an escape, after which shorter contexts predict it with the bytes of the longer
 ones excluded. Every context counts, however rare, so the model grows with the corpus; its contexts
-are spread over the tasks by their last bytes. A word costs the same wherever it stands, so each
-distinct word is spelled once and its cost is joined to the texts. Words that make up more than a fixed share of the corpus,
+are spread over the tasks by their last bytes.
+
+Word frequencies are a second, simpler model. Words that make up more than a fixed share of the corpus,
 which bounds their number, are looked up in the tasks; only the rare rest is shuffled.
 """
 
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 
 from shabda.llm.common import id_bytes, stored
 
-ORDER = 9
+ORDER = 5                  # at most 7: a context and the byte after it share a 64-bit number
 COMMON_WORDS = 100_000     # a word is common from this part of all tokens on, so no more can be
 SHARED_ORDER = 2           # contexts of up to so many bytes are known to every task
-BLOCK_BYTES = 1_000_000    # letters of distinct words spelled at once
+BLOCK_BYTES = 8_000_000    # bytes of texts spelled at once
+PART_BYTES = 4_000_000     # bytes of all texts for each part of the contexts
 WORDS_AT_ONCE = 400_000
-SPACE = b" "               # stands before and after every word; words hold none
+EDGE = b"\xff"             # stands before and after every text; UTF-8 never holds it
 
 
 def held_out_column(id_col: str) -> F.Column:
@@ -43,6 +45,11 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
+def _ends(strings: np.ndarray, k: int) -> np.ndarray:
+    """The last byte of every string with the k bytes before it."""
+    return strings & np.uint64((1 << 8 * (k + 1)) - 1)
+
+
 class Order:
     """What followed the contexts of one length: counts by sorted keys of context and byte."""
 
@@ -60,51 +67,32 @@ class Order:
 class Contexts:
     """Byte contexts that end alike, with all that followed them, and escape estimates.
 
-    ``grams`` has a row of bytes for each context and the byte after it, ``counts`` how often
-    they occur. Contexts of fewer bytes than ``shared.order`` + 1 are those of ``shared``.
+    ``strings`` are distinct numbers, each of the bytes of a context and the one after it, and ``counts``
+    how often they occur. Contexts of fewer bytes than ``shared.order`` + 1 are those of ``shared``.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, shared: Contexts | None = None):
-        self.order = grams.shape[1] - 1
-        self.grams = grams.astype(np.uint64)
-        # A context of eight bytes fills a key, so long ones are numbered.
-        self.last = self._packed(min(self.order, 8))
-        self.number = np.unique(self.last, return_inverse=True)[1].astype(np.uint64)
+    def __init__(self, strings: np.ndarray, counts: np.ndarray, order: int, shared: Contexts | None = None):
+        self.order = order
         self.orders: dict[int, Order] = dict(shared.orders) if shared else {}
         least = shared.order + 1 if shared else 0
-        rows = np.flatnonzero(counts)
-        n = counts[rows].astype(np.float64)
-        for k in range(self.order, least - 1, -1):
-            keys, first, inverse = np.unique(self._keys(k)[rows], return_index=True, return_inverse=True)
+        keys, n = strings[counts > 0], counts[counts > 0].astype(np.float64)
+        for k in range(order, least - 1, -1):
+            keys, inverse = np.unique(_ends(keys, k), return_inverse=True)
             n = np.bincount(inverse, n, len(keys))
-            if k < self.order:
+            if k < order:
                 self.orders[k + 1].shorter = self.orders[k + 1].sums(n[inverse])
             self.orders[k] = Order(keys, n)
-            rows = rows[first]
-        if shared and len(rows):
-            at, _ = _find(self.orders[least - 1].keys, self._keys(least - 1)[rows])
+        if shared and len(keys):
+            at, _ = _find(self.orders[least - 1].keys, _ends(keys, least - 1))
             self.orders[least].shorter = self.orders[least].sums(self.orders[least - 1].counts[at])
 
-    def _packed(self, size: int) -> np.ndarray:
-        packed = np.zeros(len(self.grams), np.uint64)
-        for column in range(self.order - size, self.order):
-            packed = packed << np.uint64(8) | self.grams[:, column]
-        return packed
-
-    def _keys(self, k: int) -> np.ndarray:
-        if k > 8:
-            context = self.number << np.uint64(8) | self.grams[:, self.order - 9]
-        else:
-            context = self.number if k == 8 else self.last & np.uint64((1 << 8 * k) - 1)
-        return context << np.uint64(8) | self.grams[:, -1]
-
-    def costs(self) -> np.ndarray:
-        """log10 probability of the last byte of every row after the bytes before it."""
-        cost = np.zeros(len(self.grams))
+    def costs(self, strings: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of every string after the bytes before it."""
+        cost = np.zeros(len(strings))
         rows = np.arange(len(cost))
         n_excluded, excluded = np.zeros(len(cost)), np.zeros(len(cost))
         for k in range(self.order, -1, -1):
-            order, keys = self.orders[k], self._keys(k)[rows]
+            order, keys = self.orders[k], _ends(strings[rows], k)
             at, known = _find(order.contexts, keys >> np.uint64(8))
             if not known.any():
                 continue
@@ -151,110 +139,92 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("c").alias("c")))
 
 
-def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct contexts with the byte after them, which of them each byte is, and where words start.
-
-    Zero bytes fill the place before a word's leading space.
-    """
-    text = np.frombuffer(bytes(ORDER) + b"".join(SPACE + w + SPACE for w in words), np.uint8)
-    sizes = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
-    place = np.arange(len(text) - ORDER) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = np.lib.stride_tricks.sliding_window_view(text, ORDER + 1)[place > 0]
-    grams = grams * (place[place > 0, None] >= np.arange(ORDER, -1, -1))
-    coded = pa.FixedSizeBinaryArray.from_buffers(pa.binary(ORDER + 1), len(grams), [None, pa.py_buffer(grams)])
-    coded = coded.dictionary_encode()
-    distinct = np.array(coded.dictionary.to_pylist(), f"V{ORDER + 1}").view(np.uint8).reshape(-1, ORDER + 1)
-    return distinct, coded.indices.to_numpy(), np.cumsum(sizes - 1) - (sizes - 1)
+def _strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts and their ends, packed with the bytes before it, and where texts start."""
+    whole = np.frombuffer(EDGE * ORDER + b"".join(t + EDGE * ORDER for t in texts), np.uint8)
+    strings = np.zeros(len(whole) - ORDER, np.uint64)
+    for column in range(ORDER + 1):
+        strings <<= np.uint64(8)
+        strings |= whole[column:column + len(strings)]
+    sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
+    # Of the edge bytes between two texts, the first ends a text and the rest only lead into the next.
+    ends = np.cumsum(sizes + ORDER - 1)
+    coded = np.ones(len(strings), bool)
+    coded[(ends[:, None] - np.arange(1, ORDER)).ravel()] = False
+    return strings[coded], np.cumsum(sizes) - sizes
 
 
-def _parts(grams: np.ndarray, n_parts: int) -> np.ndarray:
-    """The part of every row: contexts with the same last bytes share one."""
-    ends = np.zeros(len(grams), np.uint64)
-    for column in range(ORDER - SHARED_ORDER - 1, ORDER):
-        ends = ends << np.uint64(8) | grams[:, column]
-    return (ends * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n_parts)
+def _by_part(strings: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts strings by part, and their parts: contexts with the same last bytes share one."""
+    ends = _ends(strings, SHARED_ORDER + 1) >> np.uint64(8)
+    part = (ends * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(n_parts)
+    order = np.argsort(part, kind="stable")
+    return order, part[order]
 
 
-def word_costs(counts: DataFrame) -> DataFrame:
-    """(word, c, cost): the log10 probability of every word's spelling under all counted words.
+def text_costs(texts: DataFrame) -> DataFrame:
+    """(row, cost): the log10 probability of every text under the byte contexts of those not held out.
 
-    Blocks of words send their contexts to the parts that count them, and get costs back.
+    ``texts`` has a number for each ``row``, ``text`` and ``held_out``, and gives the same rows whenever it is
+    read. Blocks of texts send their distinct strings to the parts that count them, and get costs back.
     """
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, c, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([words], pa.list_(pa.binary())), pa.array([c], pa.list_(pa.int64())),
-                                               pa.array([size], pa.int64())], names=["words", "c", "size"])
-
-        for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words.append(word)
-                c.append(n)
-                size += len(word) + 1
-                if size >= BLOCK_BYTES:
-                    yield block()
-                    words, c, size = [], [], 0
-        if words:
-            yield block()
-
-    blocks = stored(counts.select("word", "c").mapInArrow(gather, "words array<binary>, c array<long>, size long")
-                    .withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    n_parts = (blocks.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES + 1
-
-    def counted(words: list[bytes], c: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        grams, index, starts = _spelled(words)
-        times = np.repeat(np.array(c, np.float64), np.diff(np.append(starts, len(index))))
-        return grams, np.bincount(index, times, len(grams)).astype(np.int64)
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    n_blocks, n_parts = size // BLOCK_BYTES + 1, size // PART_BYTES + 1
+    blocks = texts.select("row", F.col("text").cast("binary").alias("text"), "held_out",
+                          F.pmod(F.xxhash64("row"), F.lit(n_blocks)).alias("block"))
+
+    def lowered(block: pa.Table | pa.RecordBatch) -> list[bytes]:
+        return [(t or b"").lower() for t in block["text"].cast(pa.binary()).to_pylist()]
+
+    def send(block: pa.Table) -> pa.Table:
+        strings, starts = _strings(lowered(block))
+        held_out = np.repeat(block["held_out"].to_numpy(), np.diff(np.append(starts, len(strings))))
+        train, times = np.unique(strings[~held_out], return_counts=True)
+        strings = np.union1d(train, strings[held_out])
+        n = np.zeros(len(strings), np.int64)
+        n[np.searchsorted(strings, train)] = times
+        order, part = _by_part(strings, n_parts)
+        parts, starts = np.unique(part, return_index=True)
+        rows = np.split(order, starts[1:])
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(parts), pa.int64()),
+                         "part": parts.astype(np.int64),
+                         "strings": pa.array([strings[r].tobytes() for r in rows], pa.binary()),
+                         "n": pa.array([n[r].tobytes() for r in rows], pa.binary())})
+
+    def numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), kind)
 
     def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                grams, n = counted(words, c)
-                ends = grams[:, -SHARED_ORDER - 1:].astype(np.int64) @ (256 ** np.arange(SHARED_ORDER, -1, -1))
-                keys, inverse = np.unique(ends, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(inverse, n).astype(np.int64))],
-                                                 names=["gram", "n"])
+            strings, _ = _strings(lowered(batch))
+            keys, n = np.unique(_ends(strings, SHARED_ORDER), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], names=["string", "n"])
 
     # At most one row for each three bytes, however large the corpus is.
-    short = (blocks.select("words", "c").mapInArrow(count_short, "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
-    ends = short["gram"].to_numpy()[:, None] // 256 ** np.arange(SHARED_ORDER, -1, -1) % 256
-    shared = Contexts(ends, short["n"].to_numpy())
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, c, block in zip(*(column.to_pylist() for column in batch.columns)):
-                grams, n = counted(words, c)
-                part = _parts(grams, n_parts)
-                order = np.argsort(part, kind="stable")
-                parts, starts = np.unique(part[order], return_index=True)
-                rows = np.split(order, starts[1:])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(parts), pa.int64()), pa.array(parts.astype(np.int64)),
-                     pa.array([grams[r].tobytes() for r in rows], pa.binary()),
-                     pa.array([n[r].tobytes() for r in rows], pa.binary())], names=["block", "part", "grams", "n"])
-
-    def estimate(table: pa.Table) -> pa.Table:
-        grams = np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint8).reshape(-1, ORDER + 1)
-        costs = Contexts(grams, np.frombuffer(b"".join(table["n"].to_pylist()), np.int64), shared).costs()
-        ends = np.cumsum([len(g) // (ORDER + 1) for g in table["grams"].to_pylist()])
-        return pa.table({"block": table["block"], "part": table["part"],
+    short = (texts.filter("NOT held_out").select("text").mapInArrow(count_short, "string long, n long")
+             .groupBy("string").agg(F.sum("n").alias("n")).toArrow())
+    shared = Contexts(short["string"].to_numpy().astype(np.uint64), short["n"].to_numpy(), SHARED_ORDER)
+
+    def estimate(part: pa.Table) -> pa.Table:
+        strings, inverse = np.unique(numbers(part["strings"], np.uint64), return_inverse=True)
+        n = np.bincount(inverse, numbers(part["n"], np.int64), len(strings))
+        costs = Contexts(strings, n, ORDER, shared).costs(strings)[inverse]
+        ends = np.cumsum([len(x) // 8 for x in part["strings"].to_pylist()])
+        return pa.table({"block": part["block"], "part": part["part"],
                          "costs": pa.array([x.tobytes() for x in np.split(costs, ends[:-1])], pa.binary())})
 
-    def add_up(block: pa.Table, sent: pa.Table) -> pa.Table:
-        words = block["words"].to_pylist()[0]
-        grams, index, starts = _spelled(words)
-        costs = np.empty(len(grams))
-        costs[np.argsort(_parts(grams, n_parts), kind="stable")] = np.frombuffer(
-            b"".join(sent.sort_by("part")["costs"].to_pylist()), np.float64)
-        return pa.table({"word": pa.array(words, pa.binary()), "c": pa.array(block["c"].to_pylist()[0], pa.int64()),
-                         "cost": np.add.reduceat(costs[index], starts)})
+    def add_up(block: pa.Table, priced: pa.Table) -> pa.Table:
+        strings, starts = _strings(lowered(block))
+        coded = pa.array(strings).dictionary_encode()
+        found = coded.dictionary.to_numpy()
+        by_size = np.argsort(found)
+        costs = np.empty(len(found))
+        costs[by_size[_by_part(found[by_size], n_parts)[0]]] = numbers(priced.sort_by("part")["costs"], np.float64)
+        return pa.table({"row": block["row"], "cost": np.add.reduceat(costs[coded.indices.to_numpy()], starts)})
 
-    costs = (blocks.select("words", "c", "block").mapInArrow(send, "block long, part long, grams binary, n binary")
+    costs = (blocks.groupBy("block").applyInArrow(send, "block long, part long, strings binary, n binary")
              .groupBy("part").applyInArrow(estimate, "block long, part long, costs binary"))
-    return (blocks.select("block", "words", "c").groupBy("block").cogroup(costs.groupBy("block"))
-            .applyInArrow(add_up, "word binary, c long, cost double"))
+    return blocks.groupBy("block").cogroup(costs.groupBy("block")).applyInArrow(add_up, "row long, cost double")
 
 
 def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -266,16 +236,17 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
     case. A missing text counts as empty and consists of its end; repeated rows are scored
     each and trained on each; other columns are ignored; an empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out_column(id_col).alias("held_out"))
+    docs = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out_column(id_col).alias("held_out"))
+                  .withColumn("row", F.monotonically_increasing_id()), "texts")
+    costs = stored(text_costs(docs), "text-costs")
     counts = stored(word_counts(docs, "text"), "word-counts")
     totals = counts.agg(F.sum("c").alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
     n, v = totals.n or 0, totals.v or 0
-    words = stored(word_costs(counts), "word-costs")
-    common = words.filter(F.col("c") >= max(1, n // COMMON_WORDS)).toArrow()
+    common = counts.filter(F.col("c") >= max(1, n // COMMON_WORDS)).toArrow()
     places = {w: i for i, w in enumerate(common["word"].to_pylist())}
     # The last row stands for words to be joined: it adds nothing here.
     c = np.append(common["c"].to_numpy(), 0)
-    table = np.stack([np.log10(c + 1), np.append(common["cost"].to_numpy(), 0.0), c > 0], axis=1)
+    table = np.stack([np.log10(c + 1), c > 0], axis=1)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = len(table) - 1
@@ -287,24 +258,23 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 at = np.fromiter((places.get(t, rare) for t in tokens), np.int64, len(tokens))
                 rows.append((len(tokens), *table[at].sum(axis=0)))
                 rest.append([tokens[i] for i in np.flatnonzero(at == rare)])
-            sums = np.array(rows, np.float64).reshape(-1, 4).T
+            sums = np.array(rows, np.float64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]),
-                 pa.array(sums[2]), pa.array(sums[3].astype(np.int64)), pa.array(rest, pa.list_(pa.binary()))],
-                names=["id", "held_out", "n_tokens", "log_count", "cost", "known", "rare"])
-
-    parts = docs.select("id", "text", "held_out").mapInArrow(
-        look_up, "id long, held_out boolean, n_tokens long, log_count double, cost double, known long, "
-                 "rare array<binary>").withColumn("row", F.monotonically_increasing_id())
-    parts = stored(parts, "text-costs")
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
-            .agg(F.sum(F.log10(F.col("c") + 1)).alias("more_count"), F.sum("cost").alias("more_cost"),
-                 F.count_if(F.col("c") > 0).alias("more_known")))
+                [batch.column(0), batch.column(2), batch.column(3), pa.array(sums[0].astype(np.int64)),
+                 pa.array(sums[1]), pa.array(sums[2].astype(np.int64)), pa.array(rest, pa.list_(pa.binary()))],
+                names=["id", "held_out", "row", "n_tokens", "log_count", "known", "rare"])
+
+    parts = stored(docs.select("id", "text", "held_out", "row").mapInArrow(
+        look_up, "id long, held_out boolean, row long, n_tokens long, log_count double, known long, "
+                 "rare array<binary>"), "text-words")
+    rare = (parts.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
+            .agg(F.sum(F.log10(F.col("c") + 1)).alias("more_count"), F.count_if(F.col("c") > 0).alias("more_known")))
+
     def more(name: str) -> F.Column:
         return F.coalesce(name, F.lit(0))
 
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return parts.drop("rare").join(costs, "row").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("known") + more("more_known")).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("log_count") + more("more_count") - F.col("n_tokens") * math.log10(n + v + 1)).alias("base_score"),
-        (F.col("cost") + more("more_cost")).alias("score"))
+        F.col("cost").alias("score"))

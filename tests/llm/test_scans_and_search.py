@@ -120,45 +120,60 @@ def test_text_scores(spark):
     assert [r.base_score for r in got] == pytest.approx([w[3] for w in want])
     assert all(r.held_out == held[r.doc_id] and r.train_tokens == n and r.score <= 0 for r in got)
     familiar = [r.score for r in got if r.held_out and 100 <= r.doc_id < 300]
-    assert familiar and max(r.score for r in got if r.doc_id >= 900) < min(familiar)
+    strange = [r.score for r in got if r.held_out and r.doc_id >= 900]
+    assert familiar and strange and max(strange) < min(familiar)
+    # The model has read the others of these texts and knows them by their running bytes.
+    assert max(strange) < min(r.score for r in got if not r.held_out and r.doc_id >= 900)
     assert ppm.language_model_scores(table(spark, [])).count() == 0
 
 
-def spelling_cost(counts, word):
-    """log10 probability of a word, byte by byte, with escapes from every context of up to nine bytes."""
-    after = {}
-    for other, n in counts.items():
-        text = b" " + other + b" "
-        for end in range(1, len(text)):
-            for start in range(max(0, end - 9), end + 1):
-                after.setdefault(text[start:end], Counter())[text[end]] += n
-    text, total = b" " + word + b" ", 0.0
-    for end in range(1, len(text)):
-        excluded = set()
-        for start in range(max(0, end - 9), end + 1):
-            seen = {s: n for s, n in after.get(text[start:end], {}).items() if s not in excluded}
-            whole = sum(seen.values()) + len(seen)
-            if text[end] in seen:
-                total += math.log10(seen[text[end]] / whole)
-                break
-            if seen:
-                total += math.log10(len(seen) / whole)
-            excluded |= seen.keys()
-        else:
-            total -= math.log10(256 - len(excluded))
-    return total
+def spelling_costs(training, texts):
+    """log10 probability of texts, byte by byte, with escapes from every context of up to five bytes."""
+    edge, after = b"\xff", {}
+    for other, n in training.items():
+        whole = edge * 5 + other + edge
+        for end in range(5, len(whole)):
+            for start in range(end - 5, end + 1):
+                after.setdefault(whole[start:end], Counter())[whole[end]] += n
+    totals = []
+    for text in texts:
+        whole, total = edge * 5 + text + edge, 0.0
+        for end in range(5, len(whole)):
+            excluded = set()
+            for start in range(end - 5, end + 1):
+                seen = {s: n for s, n in after.get(whole[start:end], {}).items() if s not in excluded}
+                n_all = sum(seen.values()) + len(seen)
+                if whole[end] in seen:
+                    total += math.log10(seen[whole[end]] / n_all)
+                    break
+                if seen:
+                    total += math.log10(len(seen) / n_all)
+                excluded |= seen.keys()
+            else:
+                total -= math.log10(256 - len(excluded))
+        totals.append(total)
+    return totals
 
 
 def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
-    monkeypatch.setattr(ppm, "BLOCK_BYTES", 400)
+    monkeypatch.setattr(ppm, "BLOCK_BYTES", 4_000)
+    monkeypatch.setattr(ppm, "PART_BYTES", 4_000)
     rng = random.Random(13)
-    counts = {"".join(rng.choices("abcde", k=rng.randint(1, 14))).encode(): rng.randint(1, 3) for _ in range(150)}
-    counts |= {b"the": 5_000_000, b"": 900_000, "\u65e5\u672c".encode(): 1}
-    unseen = [b"abcdeabcdeabcde", b"thee", b"zzz", b"e\x00a", b"ab"]
-    rows = [*counts.items(), *((w, 0) for w in unseen if w not in counts)]
-    found = ppm.word_costs(spark.createDataFrame([(bytearray(w), n) for w, n in rows], "word binary, c long")).collect()
-    assert {bytes(r.word): r.c for r in found} == dict(rows)
-    assert [r.cost for r in found] == pytest.approx([spelling_cost(counts, bytes(r.word)) for r in found])
+    words = ["".join(rng.choices("abcde", k=rng.randint(1, 14))) for _ in range(150)]
+    texts = [" ".join(rng.choices(words, k=8)) for _ in range(60)] + ["the " * 20_000, "", "\u65e5\u672c", None]
+    unseen = ["abcdeabcdeabcde", "thee", "zzz", "e\x00a", "Ab  ab\n", ""]
+    rows = [(i, t, i >= len(texts)) for i, t in enumerate(texts + unseen)] + [(100, texts[0], False)]
+    found = ppm.text_costs(spark.createDataFrame(rows, "row long, text string, held_out boolean")).collect()
+    assert sorted(r.row for r in found) == [r[0] for r in rows]
+    coded = {i: (t or "").lower().encode() for i, t, _ in rows}
+    want = spelling_costs(Counter(coded[i] for i, _, held_out in rows if not held_out), [coded[r.row] for r in found])
+    assert [r.cost for r in found] == pytest.approx(want)
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, "one two three four five six") for i in range(30)] + [(100, "six four two five three one")]
+    score = {r.doc_id: r.score for r in ppm.language_model_scores(table(spark, rows)).collect()}
+    assert score[100] < score[0] - 2
 
 
 def test_neighbours_match_brute_force(spark):
