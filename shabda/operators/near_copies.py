@@ -30,10 +30,15 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _numbered(texts: DataFrame, name: str) -> DataFrame:
+    """(name, text): texts with numbers in the same order, which stand for them in the bands."""
+    return texts.sort("text").select(F.monotonically_increasing_id().alias(name), "text").checkpoint()
+
+
 def _banded(texts: DataFrame, name: str) -> DataFrame:
-    """(name, band): a text once for each band of its signature."""
+    """(name, band): a text's number once for each band of its signature."""
     hashed = HashingTF(inputCol="_pieces", outputCol="_vector", numFeatures=1 << 24, binary=True).transform(
-        texts.select(F.col("text").alias(name), pieces("text").alias("_pieces")))
+        texts.select(name, pieces("text").alias("_pieces")))
     signed = MinHashLSH(inputCol="_vector", outputCol="_hashes", numHashTables=BANDS * ROWS, seed=17).fit(
         hashed).transform(hashed)
     values = F.transform("_hashes", lambda h: F.get(vector_to_array(h), F.lit(0)))
@@ -41,13 +46,6 @@ def _banded(texts: DataFrame, name: str) -> DataFrame:
     return signed.select(name, values.alias("_values")).select(name, F.explode(keys).alias("band"))
 
 
-def _best(pairs: DataFrame, least: float) -> DataFrame:
-    cut = pairs.distinct().select("text", "match", pieces("text").alias("_a"), pieces("match").alias("_b"))
-    best = F.max(F.struct(similarity(F.col("_a"), F.col("_b")).alias("similarity"), "match"))
-    return cut.groupBy("text").agg(best.alias("best")).select("text", "best.match", "best.similarity").filter(
-        F.col("similarity") >= least)
-
-
 def nearly_equal(texts: DataFrame, others: DataFrame, least: float = 0.8) -> DataFrame:
     """(text, match, similarity) for the distinct ``text`` that have a match among ``others``.
 
@@ -60,11 +58,20 @@ def nearly_equal(texts: DataFrame, others: DataFrame, least: float = 0.8) -> Dat
     """
     left, right = (t.filter("text <> ''").select("text").distinct() for t in (texts, others))
     equal = left.join(right, "text", "left_semi").select("text", F.col("text").alias("match"), F.lit(1.0).alias("similarity"))
-    wanted = _banded(left.join(right, "text", "left_anti"), "text").checkpoint()
-    offered = _banded(right, "match").join(wanted.select("band").distinct(), "band", "left_semi").checkpoint()
-
-    one_each = offered.groupBy("band").agg(F.min("match").alias("match"))
-    first = _best(wanted.join(one_each, "band").select("text", "match"), least).checkpoint()
-    open_ones = wanted.join(first, "text", "left_anti")
-    rest = _best(open_ones.join(offered, "band").select("text", "match"), least)
-    return equal.unionByName(first).unionByName(rest)
+    new, known = _numbered(left.join(right, "text", "left_anti"), "new"), _numbered(right, "known")
+    wanted = _banded(new, "new").checkpoint()
+    offered = _banded(known, "known").join(wanted.select("band").distinct(), "band", "left_semi").checkpoint()
+
+    def best(pairs: DataFrame) -> DataFrame:
+        both = (pairs.select("new", "known").distinct().join(new, "new")
+                .join(known.withColumnRenamed("text", "match"), "known")
+                .select("new", "known", pieces("text").alias("_a"), pieces("match").alias("_b")))
+        nearest = F.max(F.struct(similarity(F.col("_a"), F.col("_b")).alias("similarity"), "known"))
+        return both.groupBy("new").agg(nearest.alias("best")).select("new", "best.known", "best.similarity").filter(
+            F.col("similarity") >= least)
+
+    one_each = offered.groupBy("band").agg(F.min("known").alias("known"))
+    first = best(wanted.join(one_each, "band")).checkpoint()
+    rest = best(wanted.join(first, "new", "left_anti").join(offered, "band"))
+    near = first.unionByName(rest).join(new, "new").join(known.withColumnRenamed("text", "match"), "known")
+    return equal.unionByName(near.select("text", "match", "similarity"))

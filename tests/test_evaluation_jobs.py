@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from shabda.functions.text import clean_devanagari
+from shabda.operators import near_copies
 from shabda.operators.intervals import f1_intervals
 from shabda.operators.metrics import classification_report
 from shabda.operators.near_copies import nearly_equal
@@ -62,6 +63,13 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark):
     assert nearly_equal(frames[0], empty).count() == nearly_equal(empty, frames[1]).count() == 0
 
 
+def test_bands_hold_numbers_instead_of_texts(spark):
+    texts = near_copies._numbered(spark.createDataFrame([("b text",), ("a text",), ("c",)], "text string"), "n")
+    assert [r.text for r in texts.orderBy("n").collect()] == ["a text", "b text", "c"]
+    bands = near_copies._banded(texts, "n")
+    assert bands.dtypes == [("n", "bigint"), ("band", "bigint")] and bands.count() == 3 * near_copies.BANDS
+
+
 def test_near_copy_leakage_holds_all_exact_leaks(spark, small):
     rows = {r.post_id: r for r in corpus_jobs.near_copy_leakage(spark, small).collect()}
     blank = {r.post_id for r in tb.hate_posts(spark, small).filter(~(clean_devanagari("text") > "")).collect()}
