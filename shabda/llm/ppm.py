@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ COMMON_WORDS = 100_000     # a word is common from this part of all tokens on, s
 SHARED_ORDER = 2           # contexts of up to so many bytes are known to every task
 BLOCK_BYTES = 8_000_000    # bytes of texts spelled at once
 PART_BYTES = 4_000_000     # bytes of all texts for each part of the contexts
+PIECE_BYTES = 2_000_000    # bytes of texts taken apart at once where no block is needed
 WORDS_AT_ONCE = 400_000
 EDGE = b"\xff"             # stands before and after every text; UTF-8 never holds it
 
@@ -110,6 +112,33 @@ class Contexts:
         return cost
 
 
+def pieces(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``PIECE_BYTES`` of text.
+
+    A batch is limited by its rows alone, and a text taken apart needs many times its own room.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(sizes)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on.
+
+    Sorted or small numbers are alike in most bytes, so a shuffle compresses them to less than half.
+    """
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of all packed runs, in order."""
+    runs = [np.frombuffer(p, np.uint8).reshape(np.dtype(kind).itemsize, -1) for p in packed]
+    return np.concatenate(runs, axis=1).T.copy().view(kind).ravel()
+
+
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
     """(word, c): how often each word of any text occurs in the texts not held out.
 
@@ -188,14 +217,11 @@ def text_costs(texts: DataFrame) -> DataFrame:
         rows = np.split(order, starts[1:])
         return pa.table({"block": pa.array([block["block"][0].as_py()] * len(parts), pa.int64()),
                          "part": parts.astype(np.int64),
-                         "strings": pa.array([strings[r].tobytes() for r in rows], pa.binary()),
-                         "n": pa.array([n[r].tobytes() for r in rows], pa.binary())})
-
-    def numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), kind)
+                         "strings": pa.array([_packed(strings[r]) for r in rows], pa.binary()),
+                         "n": pa.array([_packed(n[r]) for r in rows], pa.binary())})
 
     def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             strings, _ = _strings(lowered(batch))
             keys, n = np.unique(_ends(strings, SHARED_ORDER), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n)], names=["string", "n"])
@@ -206,12 +232,12 @@ def text_costs(texts: DataFrame) -> DataFrame:
     shared = Contexts(short["string"].to_numpy().astype(np.uint64), short["n"].to_numpy(), SHARED_ORDER)
 
     def estimate(part: pa.Table) -> pa.Table:
-        strings, inverse = np.unique(numbers(part["strings"], np.uint64), return_inverse=True)
-        n = np.bincount(inverse, numbers(part["n"], np.int64), len(strings))
+        strings, inverse = np.unique(_unpacked(part["strings"].to_pylist(), np.uint64), return_inverse=True)
+        n = np.bincount(inverse, _unpacked(part["n"].to_pylist(), np.int64), len(strings))
         costs = Contexts(strings, n, ORDER, shared).costs(strings)[inverse]
         ends = np.cumsum([len(x) // 8 for x in part["strings"].to_pylist()])
         return pa.table({"block": part["block"], "part": part["part"],
-                         "costs": pa.array([x.tobytes() for x in np.split(costs, ends[:-1])], pa.binary())})
+                         "costs": pa.array([_packed(x) for x in np.split(costs, ends[:-1])], pa.binary())})
 
     def add_up(block: pa.Table, priced: pa.Table) -> pa.Table:
         strings, starts = _strings(lowered(block))
@@ -219,7 +245,7 @@ def text_costs(texts: DataFrame) -> DataFrame:
         found = coded.dictionary.to_numpy()
         by_size = np.argsort(found)
         costs = np.empty(len(found))
-        costs[by_size[_by_part(found[by_size], n_parts)[0]]] = numbers(priced.sort_by("part")["costs"], np.float64)
+        costs[by_size[_by_part(found[by_size], n_parts)[0]]] = _unpacked(priced.sort_by("part")["costs"].to_pylist(), np.float64)
         return pa.table({"row": block["row"], "cost": np.add.reduceat(costs[coded.indices.to_numpy()], starts)})
 
     costs = (blocks.groupBy("block").applyInArrow(send, "block long, part long, strings binary, n binary")
@@ -250,7 +276,7 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = len(table) - 1
-        for batch in batches:
+        for batch in pieces(batches):
             rows, rest = [], []
             for text in batch.column(1).cast(pa.binary()):
                 tokens = (text.as_py() or b"").lower().split()

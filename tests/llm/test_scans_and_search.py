@@ -13,6 +13,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,15 @@ def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
     assert [r.cost for r in found] == pytest.approx(want)
 
 
+def test_texts_are_taken_apart_in_small_pieces():
+    texts = ["x" * 700_000] * 40 + [None, "", "y" * 5_000_000, "z"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    found = [p["text"].to_pylist() for p in ppm.pieces(iter([batch, batch.slice(0, 0)]))]
+    assert [t for piece in found for t in piece] == texts
+    sizes = [sorted(len(t or "") for t in piece) for piece in found]
+    assert max(sum(but_longest) for *but_longest, _ in filter(None, sizes)) <= ppm.PIECE_BYTES
+
+
 def test_scores_depend_on_the_order_of_words(spark):
     rows = [(i, "one two three four five six") for i in range(30)] + [(100, "six four two five three one")]
     score = {r.doc_id: r.score for r in ppm.language_model_scores(table(spark, rows)).collect()}
